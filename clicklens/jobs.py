@@ -11,7 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans import analytics, reports
+from clicklens.plans import analytics, reports, saved, suite
+from clicklens.schema import SEARCH_LOG_SCHEMA
+from clicklens.session import work_path
+from clicklens.sources import raw_log, report_files
+from clicklens.sources import store as store_io
 from clicklens.sources.tables import read_table
 
 
@@ -187,3 +191,112 @@ def click_position_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judgment_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.judgment_majority(read_table(spark, data_dir, "query_judgments"))
+
+
+# ------------------------------------------------------------ raw log ingestion
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_lines")
+
+
+def parse_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank raw line with typed fields; malformed ones keep NULLs and ok = false."""
+    return raw_log.parse_click_log(_lines(spark, data_dir))
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that cannot become click rows, with the reason."""
+    return raw_log.malformed_lines(_lines(spark, data_dir))
+
+
+def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: blank, bad and good lines."""
+    return raw_log.line_quality_by_file(_lines(spark, data_dir))
+
+
+def ingest_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw log once, write the typed click table and the quarantine, return the table."""
+    written = raw_log.ingest(_lines(spark, data_dir), work_path(spark, "ingest_click_log"))
+    return raw_log.read_clicks(spark, written["clicks"])
+
+
+def dedup_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the click log without exact repeated rows and return the written table."""
+    out = work_path(spark, "dedup_click_log")
+    analytics.dedup_rows(_log(spark, data_dir)).write.parquet(out)
+    return spark.read.schema(SEARCH_LOG_SCHEMA).parquet(out)
+
+
+# ------------------------------------------------------------ saved reports and the store
+
+def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_lines")
+
+
+def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved report lines as (path, line_no, source, run_date, report_dir, label, value)."""
+    return saved.read_report_lines(_report_lines(spark, data_dir))
+
+
+def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.keyed_rows(_report_lines(spark, data_dir))
+
+
+def report_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.report_union(_report_lines(spark, data_dir))
+
+
+def keyed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.keyed_ratio(_report_lines(spark, data_dir))
+
+
+def saved_ratio_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.saved_ratio_mismatches(_report_lines(spark, data_dir))
+
+
+def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.report_diff(_report_lines(spark, data_dir))
+
+
+def results_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all saved runs into the current store; write it as a new version and return it."""
+    store = work_path(spark, "results_load")
+    cells = read_table(spark, data_dir, "result_cells")
+    loaded = saved.results_load(_report_lines(spark, data_dir), cells)
+    path = store_io.write_version(loaded, store)
+    return spark.read.parquet(path)
+
+
+def results_load_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved.results_load_compat(_report_lines(spark, data_dir))
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts written as label TAB count text, then read back."""
+    out = work_path(spark, "write_report")
+    counts = reports.keyword_counts(_log(spark, data_dir))
+    report_files.write_report(counts, out, label="keyword", value="n")
+    return report_files.read_report(spark, out, value_type="bigint")
+
+
+# ------------------------------------------------------------ report suites
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten reports: text reports and a keyed results table; returns (report, row_key, value)."""
+    out = work_path(spark, "report_suite")
+    return suite.report_suite(spark, _log(spark, data_dir), out, store=f"{out}/store")
+
+
+def report_suite_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "report_suite_compat")
+    return suite.report_suite_compat(spark, _log(spark, data_dir), out)
+
+
+def click_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log in; typed table, quarantine, ten text reports and the keyed store out."""
+    out = work_path(spark, "click_log_reports")
+    return suite.click_log_reports(spark, _lines(spark, data_dir), out, store=f"{out}/store")
+
+
+def daily_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suite.daily_report_suite(_log(spark, data_dir))
