@@ -9,14 +9,17 @@ published result read back from storage.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans import analytics, reports, saved, suite
-from clicklens.schema import SEARCH_LOG_SCHEMA
+from clicklens.plans import analytics, approx, graphs, incremental, navigational, reports, saved, suite
+from clicklens.schema import SEARCH_LOG_SCHEMA, TABLE_SCHEMAS
 from clicklens.session import work_path
 from clicklens.sources import raw_log, report_files
 from clicklens.sources import store as store_io
 from clicklens.sources.tables import read_table
+from clicklens.streaming import queries as streams
+from clicklens.streaming import sinks
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +277,8 @@ def results_load_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts written as label TAB count text, then read back."""
     out = work_path(spark, "write_report")
-    counts = reports.keyword_counts(_log(spark, data_dir))
-    report_files.write_report(counts, out, label="keyword", value="n")
+    counts = saved.keyword_count_lines(_log(spark, data_dir))
+    report_files.write_report(counts, out)
     return report_files.read_report(spark, out, value_type="bigint")
 
 
@@ -300,3 +303,115 @@ def click_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.daily_report_suite(_log(spark, data_dir))
+
+
+# ------------------------------------------------------------ approximate reports
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users(_log(spark, data_dir))
+
+
+def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_daily(_log(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_keywords(_log(spark, data_dir))
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_user_activity_quantiles(_log(spark, data_dir))
+
+
+def sampled_click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_click_counters(_log(spark, data_dir))
+
+
+# ------------------------------------------------------------ click graph
+
+def query_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords grouped into components of the keyword-url click graph."""
+    return graphs.query_clusters(_log(spark, data_dir))
+
+
+def url_walk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-walk importance of keywords and urls on the weighted click graph."""
+    return graphs.url_walk_scores(_log(spark, data_dir))
+
+
+# ------------------------------------------------------------ navigational queries
+
+def navigational_query_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the judgments, save the model, and score every distinct log keyword."""
+    model_path = f"{work_path(spark, 'navigational_query_classifier')}/model"
+    model = navigational.train(read_table(spark, data_dir, "query_judgments"), model_path)
+    return navigational.classify_log_keywords(_log(spark, data_dir), PipelineModel.load(model_path)
+                                              if model is None else model)
+
+
+def learned_navigational_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ranked clicks on queries the trained classifier calls navigational."""
+    model = navigational.train(read_table(spark, data_dir, "query_judgments"))
+    return navigational.learned_navigational_share(_log(spark, data_dir), model)
+
+
+# ------------------------------------------------------------ incremental and streaming jobs
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log's files not yet ingested; a repeated run adds nothing."""
+    target = work_path(spark, "incremental_ingest")
+    lines = _lines(spark, data_dir)
+    incremental.ingest_new_files(spark, lines, target)
+    incremental.ingest_new_files(spark, lines, target)
+    return incremental.read_ingested(spark, target)[0]
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return streams.read_stream(spark, data_dir, TABLE_SCHEMAS[table], glob=f"{table}.parquet")
+
+
+def _run(query) -> None:
+    sinks.run_to_end(query)
+
+
+def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines read as a stream into the typed table (and quarantine)."""
+    out = work_path(spark, "streaming_ingest")
+    _run(streams.start_ingest(_stream(spark, data_dir, "log_lines"), out))
+    return streams.read_ingested(spark, out)[0]
+
+
+def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_dedup")
+    _run(streams.start_dedup(_stream(spark, data_dir, "search_log"), out))
+    return streams.read_dedup(spark, out)
+
+
+def streaming_report_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_report_counters")
+    _run(streams.start_report_counters(_stream(spark, data_dir, "search_log"), out))
+    return streams.read_report_counters(spark, out)
+
+
+def streaming_keyword_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_keyword_counts_hourly")
+    _run(streams.start_keyword_counts_hourly(_stream(spark, data_dir, "search_log"), out))
+    return streams.read_keyword_counts_hourly(spark, out)
+
+
+def streaming_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_distinct_users_daily")
+    _run(streams.start_distinct_users_daily(_stream(spark, data_dir, "search_log"), out))
+    return streams.read_distinct_users_daily(spark, out)
+
+
+def streaming_repeat_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_repeat_searchers")
+    _run(streams.start_repeat_searchers(_stream(spark, data_dir, "search_log"), out))
+    return streams.read_repeat_searchers(spark, out)
+
+
+def streaming_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "streaming_results_upsert")
+    _run(streams.start_results_upsert(_stream(spark, data_dir, "report_lines"), out))
+    return streams.read_results_store(spark, out, read_table(spark, data_dir, "result_cells"))

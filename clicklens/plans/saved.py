@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.text import first_field
+from clicklens.functions.text import first_field, null_as_empty
+from clicklens.operators.counting import count_by
 from clicklens.operators.joins import ratio_of
 from clicklens.schema import REPORTS
 from clicklens.sources.report_files import (
@@ -22,6 +23,19 @@ from clicklens.sources.store import to_keyed_rows
 RUN = ("source", "run_date")
 
 
+def keyword_count_lines(log: DataFrame) -> DataFrame:
+    """Rows per keyword as (label, value), a NULL keyword counted as the empty one."""
+    counts = count_by(log, null_as_empty("keyword").alias("label"), name="value")
+    return counts
+
+
+WRITE_REPORT_SQL = """
+SELECT coalesce(keyword, '') AS label, count(*) AS value FROM search_log
+GROUP BY coalesce(keyword, '')
+HAVING NOT regexp_matches(coalesce(keyword, ''), '[\t\n\r]')
+"""
+
+
 def read_report_lines(lines: DataFrame) -> DataFrame:
     """Every saved line with its run, report folder, label and numeric value."""
     return parse_report_lines(lines)
@@ -156,7 +170,7 @@ FROM p WHERE previous_run IS NOT NULL
 """
 
 
-def _load_order(lines: DataFrame) -> DataFrame:
+def load_positions(lines: DataFrame) -> DataFrame:
     """Saved lines with their store cell and a sortable load position."""
     return lines.select(
         path_part("path", 2).alias("source"),
@@ -175,7 +189,7 @@ def results_load(lines: DataFrame, cells: DataFrame) -> DataFrame:
     with ``from_run`` NULL.  One union and one aggregation: a shuffle on the
     key after partial aggregation.
     """
-    new = _load_order(lines).select(
+    new = load_positions(lines).select(
         "source", "row_key", "raw", F.col("run_date").alias("from_run"),
         F.struct(F.lit(1).alias("side"), "run_date", "dir_order", "line_no").alias("_order"))
     old = cells.select(
@@ -216,7 +230,7 @@ def results_load_compat(lines: DataFrame) -> DataFrame:
     Runs apply by run_date then source, so a top keyword spelled like a report
     label replaces that report's cell.
     """
-    rows = _load_order(lines)
+    rows = load_positions(lines)
     order = F.struct("run_date", "source", "dir_order", "line_no")
     return rows.groupBy("row_key").agg(F.max_by("raw", order).alias("raw"))
 

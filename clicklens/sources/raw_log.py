@@ -114,14 +114,12 @@ def _fail_on_bad(parsed: DataFrame) -> DataFrame:
     return parsed.where(check)
 
 
-def ingest(lines: DataFrame, out_dir: str, on_error: str = "quarantine") -> dict[str, str]:
-    """Parse raw lines once and write the typed click table and the quarantine.
+def staged_for_write(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Parsed lines laid out for one write of both outputs, with a ``status`` column.
 
-    Good and bad lines are written in one pass as one table partitioned by
-    ``status``, so the raw text is read and parsed once.  ``on_error`` is
-    ``"quarantine"`` (keep bad lines aside), or ``"fail"`` (abort on the first
-    bad line; nothing is published).  Returns the paths of the two tables.
-    Writing into an existing folder is refused.
+    Good lines keep their typed fields (``value`` and ``reason`` NULL); bad
+    lines keep the raw ``value`` and the ``reason``.  With ``on_error="fail"``
+    the job aborts at the first bad line instead.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
@@ -129,10 +127,22 @@ def ingest(lines: DataFrame, out_dir: str, on_error: str = "quarantine") -> dict
     if on_error == "fail":
         parsed = _fail_on_bad(parsed)
     status = F.when(F.col("ok"), F.lit("good")).otherwise(F.lit("bad"))
-    staged = parsed.select(
+    return parsed.select(
         *LINE_ID, *TYPED_COLUMNS,
         F.when(~F.col("ok"), F.col("value")).alias("value"),
         "reason", status.alias("status"))
+
+
+def ingest(lines: DataFrame, out_dir: str, on_error: str = "quarantine") -> dict[str, str]:
+    """Parse raw lines once and write the typed click table and the quarantine.
+
+    Good and bad lines are written in one pass as one table partitioned by
+    ``status``, so the raw text is read and parsed once.  ``on_error`` is
+    ``"quarantine"`` (keep bad lines aside), or ``"fail"`` (abort on the first
+    bad line; nothing is published).  Returns the paths of the two tables.
+    Writing into an existing folder is refused.
+    """
+    staged = staged_for_write(lines, on_error)
     staged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/lines")
     return {"clicks": f"{out_dir}/lines/status=good", "quarantine": f"{out_dir}/lines/status=bad"}
 
