@@ -4,10 +4,10 @@ Both algorithms work on the edges as they are, never on the left-to-left
 projection, so a right node shared by very many left nodes (a popular url)
 costs rows proportional to its edges, not to their pairs.  Every step is a
 join of the edge table with a per-node table followed by an aggregation;
-adaptive execution splits the join partitions of hot nodes.  Per-node tables
-are checkpointed to the session's checkpoint folder every iteration, which cuts
-the lineage and lets a lost executor's work be recomputed from the last
-checkpoint instead of from the first iteration.
+adaptive execution splits the join partitions of hot nodes.  Each round's
+per-node table is written as Parquet under the checkpoint folder, which cuts
+the lineage: a lost executor costs a recomputation from the last written round
+only.  Rounds no longer needed are removed as the loop goes on.
 """
 
 from __future__ import annotations
@@ -15,80 +15,107 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.session import checkpoint_root
+from clicklens.session import ScratchTables
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _ordered_ids(scratch: ScratchTables, values: DataFrame, name: str) -> DataFrame:
+    """Distinct values with 64-bit ids that follow the values' byte order.
+
+    A range-partitioned sort followed by ``monotonically_increasing_id`` gives
+    ids increasing with the values, unique and computed in parallel; writing
+    the table fixes them, since the ids would change if recomputed differently.
+    """
+    ordered = values.distinct().orderBy("value").select("value", F.monotonically_increasing_id().alias("id"))
+    return scratch.write(ordered, name)[0]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          left: str = "left", right: str = "right",
                          max_iterations: int | None = None) -> DataFrame:
-    """Label every left node with the least left node of its component.
+    """Label every left node with the least left node (byte order) of its component.
 
     ``nodes`` holds the left nodes (column ``node``); ``edges`` links left to
     right nodes.  Two left nodes are connected when a chain of shared right
-    nodes joins them.  Labels start as the nodes themselves; each round takes,
-    for every right node, the least label of its left nodes, gives every left
-    node the least label among its right nodes, and then lets every node adopt
-    its label's own label (pointer jumping), which shortens long chains.  The
-    loop ends when no label changes, so the result is exact.  Returns
-    (node, label).  ``max_iterations`` only guards against runaway jobs: it
-    raises instead of returning a partial answer.
+    nodes joins them.  Nodes are first given 64-bit ids in byte order, so the
+    loop shuffles longs, not strings, and the least id is the least node.
+    Labels start as the nodes' own ids; each round takes, for every right node,
+    the least label of its left nodes, gives every left node the least label
+    among its right nodes, and lets every node adopt its label's own label
+    (pointer jumping), which shortens long chains.  The loop ends when no
+    label changes, so the result is exact.  Returns (node, label).
+    ``max_iterations`` only guards against runaway jobs: it raises instead of
+    returning a partial answer.
     """
-    e = _checkpoint(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = _checkpoint(nodes.select(F.col(node).alias("l")).distinct()
-                         .select("l", F.col("l").alias("label")))
+    spark = nodes.sparkSession
+    scratch = ScratchTables(spark, "components")
+    left_ids = _ordered_ids(scratch, nodes.select(F.col(node).alias("value")), "left-ids")
+    right_ids = _ordered_ids(scratch, edges.select(F.col(right).alias("value")), "right-ids")
+    e = (edges.select(F.col(left).alias("lv"), F.col(right).alias("rv")).distinct()
+         .join(left_ids.select(F.col("value").alias("lv"), F.col("id").alias("l")), "lv")
+         .join(right_ids.select(F.col("value").alias("rv"), F.col("id").alias("r")), "rv")
+         .select("l", "r"))
+    e = scratch.write(e, "edges")[0]
+    labels, labels_path = scratch.write(left_ids.select(F.col("id").alias("l"), F.col("id").alias("label")),
+                                        "labels")
     iteration = 0
     while True:
         iteration += 1
-        right_labels = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel")))
-        via_right = (e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand")))
+        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
+        via_right = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand"))
         stepped = (labels.join(via_right, "l", "left")
                    .select("l", F.least("label", F.coalesce("cand", "label")).alias("label"),
                            F.col("label").alias("old")))
         parent = stepped.select(F.col("l").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
                   .select("l", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.select("l", "label")
+        jumped, jumped_path, seen = scratch.write(
+            jumped, f"round-{iteration}", changed=F.count_if(F.col("label") < F.col("old")))
+        changed = seen["changed"]
+        scratch.drop(labels_path)
+        labels, labels_path = jumped.select("l", "label"), jumped_path
         if changed == 0:
             break
         if max_iterations is not None and iteration >= max_iterations:
             raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.select(F.col("l").alias(node), "label")
+    names = left_ids.select(F.col("id").alias("l"), F.col("value").alias(node))
+    label_names = left_ids.select(F.col("id").alias("label"), F.col("value").alias("label_value"))
+    return (labels.join(names, "l").join(label_names, "label")
+            .select(node, F.col("label_value").alias("label")))
 
 
 def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "right",
                          weight: str = "weight", damping: float = 0.85,
-                         iterations: int = 30, tolerance: float = 1e-4,
-                         checkpoint_every: int = 5) -> DataFrame:
+                         iterations: int = 20, tolerance: float = 1e-4) -> DataFrame:
     """Stationary scores of a random walk with restarts on a weighted bipartite graph.
 
     From a node the walk follows an edge with probability proportional to its
     weight; with probability ``1 - damping`` it restarts at a uniformly chosen
     node.  Every node has an edge, so no score leaks.  Iterates until the total
     (L1) score change is below ``tolerance`` or ``iterations`` rounds ran.
-    Each round's scores are persisted; every ``checkpoint_every`` rounds they
-    are checkpointed to cut the lineage.  Returns (node, side, score) with side
-    'left' or 'right'; scores sum to 1.
+    Nodes are numbered first, so every round shuffles longs.  Returns
+    (node, side, score) with side 'left' or 'right'; scores sum to 1.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(left).alias("a"), F.col(right).alias("b"), F.col(weight).cast("double").alias("w"))
-    directed = (e.select(F.concat(F.lit("L"), "a").alias("src"), F.concat(F.lit("R"), "b").alias("dst"), "w")
-                .unionByName(e.select(F.concat(F.lit("R"), "b").alias("src"),
-                                      F.concat(F.lit("L"), "a").alias("dst"), "w")))
+    scratch = ScratchTables(spark, "random-walk")
+    tagged = edges.select(F.concat(F.lit("L"), F.col(left)).alias("a"),
+                          F.concat(F.lit("R"), F.col(right)).alias("b"),
+                          F.col(weight).cast("double").alias("w"))
+    ids = _ordered_ids(scratch, tagged.select(F.col("a").alias("value"))
+                       .unionByName(tagged.select(F.col("b").alias("value"))), "ids")
+    numbered = (tagged.join(ids.select(F.col("value").alias("a"), F.col("id").alias("x")), "a")
+                .join(ids.select(F.col("value").alias("b"), F.col("id").alias("y")), "b")
+                .select("x", "y", "w"))
+    directed = (numbered.select(F.col("x").alias("src"), F.col("y").alias("dst"), "w")
+                .unionByName(numbered.select(F.col("y").alias("src"), F.col("x").alias("dst"), "w")))
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = _checkpoint(directed.join(out_weight, "src")
-                              .select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    transitions = scratch.write(directed.join(out_weight, "src")
+                                .select("src", "dst", (F.col("w") / F.col("total")).alias("p")),
+                                "transitions")[0]
+    n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, side string, score double")
-    scores = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    scores, scores_path = scratch.write(ids.select(F.col("id").alias("node"), F.lit(1.0 / n).alias("score")),
+                                        "scores-0")
     for round_no in range(1, iterations + 1):
         flow = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
                 .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
@@ -96,11 +123,13 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
                .select("node", (F.lit((1.0 - damping) / n)
                                 + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
                        F.col("score").alias("old")))
-        new = _checkpoint(new) if round_no % checkpoint_every == 0 else new.persist()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
-        scores.unpersist()
-        scores = new.select("node", "score")
+        new, new_path, seen = scratch.write(new, f"scores-{round_no}",
+                                            delta=F.sum(F.abs(F.col("score") - F.col("old"))))
+        delta = seen["delta"] or 0.0
+        scratch.drop(scores_path)
+        scores, scores_path = new.select("node", "score"), new_path
         if delta < tolerance:
             break
-    side = F.when(F.substring("node", 1, 1) == F.lit("L"), F.lit("left")).otherwise(F.lit("right"))
-    return scores.select(F.expr("substring(node, 2)").alias("node"), side.alias("side"), "score")
+    named = scores.join(ids.select(F.col("id").alias("node"), "value"), "node")
+    side = F.when(F.substring("value", 1, 1) == F.lit("L"), F.lit("left")).otherwise(F.lit("right"))
+    return named.select(F.expr("substring(value, 2)").alias("node"), side.alias("side"), "score")

@@ -189,6 +189,22 @@ def normalized_keyword_counts(log: DataFrame) -> DataFrame:
                                  F.count_distinct("keyword").alias("spellings")))
 
 
+# The Unicode White_Space characters, as code points: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE_CODE_POINTS = (9, 10, 11, 12, 13, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196,
+                           8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
+
+NORMALIZED_KEYWORD_COUNTS_SQL = """
+SELECT norm, count(*) AS n, count(DISTINCT keyword) AS spellings FROM (
+  SELECT lower(trim(keyword, """ + " || ".join(f"chr({c})" for c in WHITE_SPACE_CODE_POINTS) + """)) AS norm,
+         keyword
+  FROM search_log) k
+WHERE norm <> '' GROUP BY norm
+"""
+
+
 def user_keyword_diversity(log: DataFrame) -> DataFrame:
     """Per non-empty user: rows, distinct non-empty keywords and rows per keyword."""
     rows = log.where(non_empty("uid"))

@@ -30,7 +30,7 @@ def query_clusters(log: DataFrame) -> DataFrame:
             .select(F.col("node").alias("keyword"), F.col("label").alias("cluster"), "size"))
 
 
-def url_walk_scores(log: DataFrame, damping: float = 0.85, iterations: int = 30,
+def url_walk_scores(log: DataFrame, damping: float = 0.85, iterations: int = 20,
                     tolerance: float = 1e-4) -> DataFrame:
     """Random-walk importance of keywords and urls on the click graph.
 

@@ -3,10 +3,12 @@
 The reports share work instead of scanning the log ten times:
 
 * one aggregation per user (user key = uid with NULL read as '') yields the
-  row, keyword, rank and URL counters, the distinct and heavy user counts and
-  the repeat searchers of the fixed keyword (reports 1, 2, 4, 6-10);
+  row, keyword, rank and URL counters and the distinct and heavy user counts
+  (reports 1, 2, 4, 6-9);
 * one aggregation per record key yields report 3;
-* one aggregation per keyword with a bounded top-k yields report 5.
+* one aggregation per keyword with a bounded top-k yields report 5;
+* the repeat searchers (report 10) read only the rows of their keyword, whose
+  equality filter reaches the Parquet scan.
 
 The scalar results are turned into rows with ``unpivot`` (no extra scan) and
 the three parts are unioned into ``(report, row_key, value)``.  The result is
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions.predicates import (
-    is_ranked, keyword_is, looks_like_url, looks_like_url_whole_match, non_empty, rank_at_most)
+    is_ranked, looks_like_url, looks_like_url_whole_match, non_empty, rank_at_most)
 from clicklens.functions.text import access_day, null_as_empty
 from clicklens.plans import reports as R
 from clicklens.schema import DEFAULT_TERM, REPORTS, REPORTS_BY_NAME
@@ -65,8 +67,7 @@ def _per_user(log: DataFrame, p: SuiteParams, compat: bool) -> DataFrame:
         F.count_if(non_empty("keyword")).alias("nonempty"),
         F.count_if(ranked).alias("ranked"),
         F.count_if(top).alias("top"),
-        F.count_if(url).alias("url"),
-        F.count_if(keyword_is("keyword", p.term)).alias("term_rows"))
+        F.count_if(url).alias("url"))
 
 
 def _scalars_from_users(per_user: DataFrame, p: SuiteParams, compat: bool) -> DataFrame:
@@ -100,11 +101,11 @@ def _scalars_from_users(per_user: DataFrame, p: SuiteParams, compat: bool) -> Da
     return long.select("report", label[F.col("report")].alias("row_key"), "value")
 
 
-def _repeat_searchers_from_users(per_user: DataFrame, p: SuiteParams) -> DataFrame:
-    rows = per_user.where(F.col("term_rows") > F.lit(p.term_more_than))
+def _repeat_searcher_rows(log: DataFrame, p: SuiteParams) -> DataFrame:
+    rows = R.repeat_searchers(log, p.term, p.term_more_than)
     return rows.select(F.lit("repeat_searchers").alias("report"),
-                       F.concat(F.col("uid"), F.lit("_"), F.lit(p.term)).alias("row_key"),
-                       F.col("term_rows").cast("double").alias("value"))
+                       F.concat(F.col("uid"), F.lit("_"), F.col("keyword")).alias("row_key"),
+                       F.col("n").cast("double").alias("value"))
 
 
 def compute_reports(log: DataFrame, params: SuiteParams | None = None, compat: bool = False) -> DataFrame:
@@ -118,7 +119,7 @@ def compute_reports(log: DataFrame, params: SuiteParams | None = None, compat: b
     p = params or SuiteParams()
     per_user = _per_user(log, p, compat)
     scalars = _scalars_from_users(per_user, p, compat)
-    searchers = _repeat_searchers_from_users(per_user, p)
+    searchers = _repeat_searcher_rows(log, p)
     unrepeated_df = R.unrepeated_records_compat(log) if compat else R.unrepeated_records(log)
     unrepeated = unrepeated_df.select(
         F.lit("unrepeated_records").alias("report"),

@@ -63,3 +63,48 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/clicklens/{job}/{uuid.uuid4().hex}"
+
+
+class ScratchTables:
+    """Intermediate tables of one iterative job, written under the checkpoint folder.
+
+    ``write`` materialises a DataFrame as Parquet and returns it read back with
+    its path.  This cuts the lineage (a lost executor recomputes from the last
+    written round, not from the start) and computes each round once.  ``drop``
+    removes a table this object wrote, once nothing reads it any more; nothing
+    else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = work_path(spark, job)
+        self._count = 0
+        self._written: set[str] = set()
+
+    def write(self, df, name: str, **metrics):
+        """Write ``df``; ``metrics`` (name -> aggregate Column) are computed during the write.
+
+        Returns (table, path) or, with metrics, (table, path, {name: value}).
+        """
+        from pyspark.sql import Observation
+
+        self._count += 1
+        path = f"{self.root}/{self._count:04d}-{name}"
+        observation = None
+        if metrics:
+            observation = Observation(f"{name}-{self._count}")
+            df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+        df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        table = self.spark.read.parquet(path)
+        if observation is None:
+            return table, path
+        return table, path, observation.get
+
+    def drop(self, path: str) -> None:
+        if path not in self._written:
+            return
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        self._written.discard(path)

@@ -41,6 +41,7 @@ CASES = {
     "keyword_url_clicks": analytics.KEYWORD_URL_CLICKS_SQL,
     "host_clicks": analytics.HOST_CLICKS_SQL,
     "user_keyword_diversity": analytics.USER_KEYWORD_DIVERSITY_SQL,
+    "normalized_keyword_counts": analytics.NORMALIZED_KEYWORD_COUNTS_SQL,
     "daily_new_users": analytics.DAILY_NEW_USERS_SQL,
     "late_rows_by_day": analytics.LATE_ROWS_BY_DAY_SQL,
     "suspected_bots": analytics.SUSPECTED_BOTS_SQL,
