@@ -7,11 +7,14 @@ function reads the table the query has built so far.  Stopping a query and
 starting it again with the same output folder resumes from its checkpoint
 without losing or repeating input (see ``clicklens.streaming.sinks``).
 
-Stateful queries keep their state in the state store; for very large state
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
-Event-time state is bounded by watermarks on the click time (or arrival time
-for de-duplication), with a delay longer than the lateness the log promises,
-so late rows still count and old state is dropped.
+Aggregations keep no streaming state: every micro-batch aggregates its own
+rows and appends the partial counts (a delta log), and readers add the
+deltas up.  Rows that arrive any time late therefore still count, and nothing
+accumulates in the state store however long the stream runs.  Only
+de-duplication needs state (the rows seen so far); it is bounded by a
+watermark on the arrival time, which the log store assigns in arrival order.
+For very large state set ``spark.sql.streaming.stateStore.providerClass`` to
+the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from clicklens.schema import DEFAULT_TERM, SEARCH_LOG_SCHEMA, TYPED_LINES_SCHEMA
 from clicklens.sources.raw_log import staged_for_write
 from clicklens.streaming import sinks
 
-# Rows reach the store up to three days after their click; the watermark delay
-# leaves a day of margin on top.
+# How far apart by arrival time two copies of a row may reach the store; the
+# de-duplication state for a row is kept this long.  A day of margin is added
+# to the three days the log store allows.
 DEFAULT_LATENESS = "4 days"
 
 
@@ -102,20 +106,22 @@ _COUNTERS_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in (
 
 def start_report_counters(log: DataFrame, out: str, max_rank: int = 10, marker: str = "www",
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Global row, keyword, rank and URL counters kept up to date (one-row state)."""
+    """Global row, keyword, rank and URL counters; each batch appends its own counts."""
     ranked = is_ranked("rank")
-    counters = log.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(non_empty("keyword")).alias("nonempty_queries"),
-        F.count_if(ranked).alias("ranked_clicks"),
-        F.count_if(ranked & rank_at_most("rank", max_rank)).alias("top_rank_clicks"),
-        F.count_if(ranked & looks_like_url("keyword", marker)).alias("url_like_ranked"))
-    return _start(counters.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(f"{out}/changes")),
+
+    def counts(df: DataFrame) -> DataFrame:
+        return df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(non_empty("keyword")).alias("nonempty_queries"),
+            F.count_if(ranked).alias("ranked_clicks"),
+            F.count_if(ranked & rank_at_most("rank", max_rank)).alias("top_rank_clicks"),
+            F.count_if(ranked & looks_like_url("keyword", marker)).alias("url_like_ranked"))
+    return _start(log.writeStream.foreachBatch(sinks.batch_writer(f"{out}/deltas", counts)),
                   out, available_now, processing_time)
 
 
 def read_report_counters(spark: SparkSession, out: str) -> DataFrame:
-    latest = sinks.changelog_latest(spark, f"{out}/changes", _COUNTERS_SCHEMA, [])
+    latest = sinks.delta_sum(spark, f"{out}/deltas", _COUNTERS_SCHEMA, [])
     ranked = F.nullif(F.col("ranked_clicks"), F.lit(0)).cast("double")
     return latest.select(
         *_COUNTERS_SCHEMA.names,
@@ -130,21 +136,19 @@ _HOURLY_SCHEMA = T.StructType([
     T.StructField("n", T.LongType())])
 
 
-def start_keyword_counts_hourly(log: DataFrame, out: str, lateness: str = DEFAULT_LATENESS,
-                                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Keyword counts per click hour; rows up to ``lateness`` behind still count."""
-    rows = (log.where(non_empty("keyword"))
-            .select(click_timestamp("access_time").alias("clicked"), "keyword")
-            .where(F.col("clicked").isNotNull())
-            .withWatermark("clicked", lateness))
-    counts = rows.groupBy(F.window("clicked", "1 hour"), "keyword").agg(F.count(F.lit(1)).alias("n"))
-    shaped = counts.select(F.col("window.start").alias("window_start"), "keyword", "n")
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(f"{out}/changes")),
+def start_keyword_counts_hourly(log: DataFrame, out: str, available_now: bool = True,
+                                processing_time: str | None = None) -> StreamingQuery:
+    """Keyword counts per click hour; each batch appends its own counts, so late rows count."""
+    def counts(df: DataFrame) -> DataFrame:
+        rows = (df.where(non_empty("keyword") & click_timestamp("access_time").isNotNull())
+                .select(click_timestamp("access_time", truncate_to_hour=True).alias("window_start"), "keyword"))
+        return rows.groupBy("window_start", "keyword").agg(F.count(F.lit(1)).alias("n"))
+    return _start(log.writeStream.foreachBatch(sinks.batch_writer(f"{out}/deltas", counts)),
                   out, available_now, processing_time)
 
 
 def read_keyword_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.changelog_latest(spark, f"{out}/changes", _HOURLY_SCHEMA, ["window_start", "keyword"])
+    return sinks.delta_sum(spark, f"{out}/deltas", _HOURLY_SCHEMA, ["window_start", "keyword"])
 
 
 # ------------------------------------------------------------ distinct users per day
@@ -153,26 +157,19 @@ _USER_DAY_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()), T.StructField("uid", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def start_distinct_users_daily(log: DataFrame, out: str, lateness: str = DEFAULT_LATENESS,
-                               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Rows per (click day, user), from which exact distinct users per day follow.
-
-    The day window carries the event time, so a day's state is dropped once
-    the watermark passes the end of the day plus the allowed lateness.
-    """
-    rows = (log.where(non_empty("uid"))
-            .select(click_timestamp("access_time").alias("clicked"),
-                    F.substring("access_time", 1, 8).alias("day"), "uid")
-            .where(F.col("clicked").isNotNull())
-            .withWatermark("clicked", lateness))
-    counts = rows.groupBy(F.window("clicked", "1 day"), "day", "uid").agg(F.count(F.lit(1)).alias("n"))
-    shaped = counts.select("day", "uid", "n")
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(f"{out}/changes")),
+def start_distinct_users_daily(log: DataFrame, out: str, available_now: bool = True,
+                               processing_time: str | None = None) -> StreamingQuery:
+    """Rows per (click day, user) of each batch, from which exact distinct users per day follow."""
+    def counts(df: DataFrame) -> DataFrame:
+        rows = (df.where(non_empty("uid") & click_timestamp("access_time").isNotNull())
+                .select(F.substring("access_time", 1, 8).alias("day"), "uid"))
+        return rows.groupBy("day", "uid").agg(F.count(F.lit(1)).alias("n"))
+    return _start(log.writeStream.foreachBatch(sinks.batch_writer(f"{out}/deltas", counts)),
                   out, available_now, processing_time)
 
 
 def read_distinct_users_daily(spark: SparkSession, out: str) -> DataFrame:
-    per_user = sinks.changelog_latest(spark, f"{out}/changes", _USER_DAY_SCHEMA, ["day", "uid"])
+    per_user = sinks.delta_sum(spark, f"{out}/deltas", _USER_DAY_SCHEMA, ["day", "uid"])
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("rows"))
 
 
@@ -183,16 +180,17 @@ _SEARCHER_SCHEMA = T.StructType([T.StructField("uid", T.StringType()), T.StructF
 
 def start_repeat_searchers(log: DataFrame, out: str, keyword: str = DEFAULT_TERM,
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Rows of one exact keyword per user (NULL user read as ''), kept up to date."""
-    rows = log.where(keyword_is("keyword", keyword))
-    counts = rows.groupBy(null_as_empty("uid").alias("uid")).agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(f"{out}/changes")),
+    """Rows of one exact keyword per user (NULL user read as ''), appended per batch."""
+    def counts(df: DataFrame) -> DataFrame:
+        rows = df.where(keyword_is("keyword", keyword))
+        return rows.groupBy(null_as_empty("uid").alias("uid")).agg(F.count(F.lit(1)).alias("n"))
+    return _start(log.writeStream.foreachBatch(sinks.batch_writer(f"{out}/deltas", counts)),
                   out, available_now, processing_time)
 
 
 def read_repeat_searchers(spark: SparkSession, out: str, keyword: str = DEFAULT_TERM,
                           more_than: int = 3) -> DataFrame:
-    counts = sinks.changelog_latest(spark, f"{out}/changes", _SEARCHER_SCHEMA, ["uid"])
+    counts = sinks.delta_sum(spark, f"{out}/deltas", _SEARCHER_SCHEMA, ["uid"])
     return counts.where(F.col("n") > F.lit(more_than)).select("uid", F.lit(keyword).alias("keyword"), "n")
 
 

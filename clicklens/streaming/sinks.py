@@ -9,10 +9,13 @@ runs), so a replay rewrites the same folder instead of adding rows twice.
 Two kinds of tables are built on this:
 
 * an *append log*: every batch adds new rows; the table is all batches;
-* a *changelog*: every batch writes the current value of the keys it
-  changed (stateful aggregations in update or complete mode); the table is,
-  per key, the row of the highest batch.  Old batches are never rewritten,
-  so the write cost per batch is proportional to what changed.
+* a *delta log*: every batch writes its own partial aggregates (counts per
+  key over that batch's rows only); the table is the per-key sum over all
+  batches.  No streaming state is kept, so rows arriving any time late still
+  count and nothing grows in the state store.
+
+Old batches are never rewritten, so a batch's write cost is proportional to
+its own input.
 """
 
 from __future__ import annotations
@@ -52,20 +55,12 @@ def append_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return read_batches(spark, path, schema).drop("batch")
 
 
-def changelog_latest(spark: SparkSession, path: str, schema: T.StructType,
-                     keys: Sequence[str]) -> DataFrame:
-    """The table a changelog sink has built: per key, the row of the highest batch.
-
-    With no keys (a global aggregate) it is the row of the highest batch.
-    """
-    rows = read_batches(spark, path, schema)
-    payload = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*payload), "batch").alias("_v")
-    if keys:
-        won = rows.groupBy(*keys).agg(latest)
-    else:
-        won = rows.agg(latest).where(F.col("_v").isNotNull())
-    return won.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
+def delta_sum(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The table a delta log has built: per key, the sum of every other column over all batches."""
+    rows = read_batches(spark, path, schema).drop("batch")
+    sums = [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
+            for f in schema.fields if f.name not in keys]
+    return rows.groupBy(*keys).agg(*sums) if keys else rows.agg(*sums)
 
 
 def run_to_end(query: StreamingQuery) -> None:
