@@ -28,24 +28,34 @@ TYPED_COLUMNS = ("access_time", "uid", "keyword", "rank", "click_order", "url")
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Give text-file lines the (file_name, byte_offset) identity of a log table.
 
-    ``byte_offset`` is the UTF-8 offset of the line within its file: the sum of
-    the lengths of the lines before it (plus one LF each).  Lines are put in
-    file order by the start of the split they were read from and their position
-    within it.  The running sum is a window per file, so a file is numbered by
-    one task; logs are rotated into files far smaller than a task's memory.
-    Assumes LF line ends, as the logs are written.
+    ``byte_offset`` is the UTF-8 offset of the line within its file: the
+    lengths (plus one LF each) of the lines before it.  Every line is read by
+    exactly one input split, and within a split lines come in file order, so
+    the offset is the split's base (the summed lengths of the file's earlier
+    splits) plus a running sum inside the split.  The running sum is a window
+    per split, whose size the input split size bounds, and the bases come from
+    a window over one row per split, so a very large file is still numbered by
+    many tasks.  Assumes LF line ends, as the logs are written.
     """
     from pyspark.sql import Window
 
-    with_pos = lines.select(
+    rows = lines.select(
         F.input_file_name().alias("file_name"),
         F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
-        "value")
-    w = (Window.partitionBy("file_name").orderBy("_split", "_pos")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.coalesce(F.sum(F.octet_length("value") + F.lit(1)).over(w), F.lit(0))
-    return with_pos.select("file_name", before.cast("bigint").alias("byte_offset"), "value")
+        "value",
+        (F.octet_length("value") + F.lit(1)).alias("_len"))
+    in_split = (Window.partitionBy("file_name", "_split").orderBy("_pos")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    within = rows.withColumn("_within", F.coalesce(F.sum("_len").over(in_split), F.lit(0)))
+    split_sizes = rows.groupBy("file_name", "_split").agg(F.sum("_len").alias("_size"))
+    before = (Window.partitionBy("file_name").orderBy("_split")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    bases = split_sizes.select("file_name", "_split",
+                               F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
+    numbered = within.join(bases, ["file_name", "_split"])
+    return numbered.select("file_name", (F.col("_base") + F.col("_within")).cast("bigint").alias("byte_offset"),
+                           "value")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -189,3 +189,28 @@ def test_text_lines_get_file_offsets(spark, tmp_path):
     lines = raw_log.with_line_ids(spark.read.text(str(path)))
     got = [(r.byte_offset, r.value) for r in lines.orderBy("byte_offset").collect()]
     assert got == [(0, "a\tb"), (4, "仙剑\tc"), (13, ""), (14, "last")]
+
+
+def test_text_offsets_across_many_splits(spark, tmp_path):
+    import random
+
+    rnd = random.Random(7)
+    expected = {}
+    for f in range(3):
+        lines = ["".join(rnd.choice("ab仙\t ") for _ in range(rnd.randint(0, 60))) for _ in range(300)]
+        path = tmp_path / f"f{f}.log"
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+        offset = 0
+        for line in lines:
+            expected[(str(path), offset)] = line
+            offset += len(line.encode()) + 1
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        text = spark.read.text(str(tmp_path))
+        assert text.rdd.getNumPartitions() > 3
+        got = {(r.file_name.replace("file://", ""), r.byte_offset): r.value
+               for r in raw_log.with_line_ids(text).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
