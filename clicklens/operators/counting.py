@@ -7,7 +7,7 @@ is combined inside each task before the shuffle and costs one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def share(df: DataFrame, part: Column, whole: Column | None = None,
     """
     whole = F.lit(True) if whole is None else whole
     return df.agg(F.try_divide(F.count_if(whole & part).cast("double"),
-                               F.count_if(whole).cast("double")).alias(name))
+                               F.nullif(F.count_if(whole), F.lit(0)).cast("double")).alias(name))
 
 
 def smaller_over_larger(a: str | Column, b: str | Column) -> Column:
@@ -72,5 +72,3 @@ def smaller_over_larger(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(F.least(a, b), F.nullif(F.greatest(a, b), F.lit(0.0)))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [F.col(n) for n in names]

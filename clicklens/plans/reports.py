@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.predicates import (
     is_ranked, keyword_is, looks_like_url, looks_like_url_whole_match, non_empty, rank_at_most)
 from clicklens.functions.text import null_as_empty
-from clicklens.operators.counting import count_by, smaller_over_larger
+from clicklens.operators.counting import count_by, count_groups, distinct_count, share, smaller_over_larger
 from clicklens.operators.ranking import top_k, top_k_frequencies
 from clicklens.schema import DEFAULT_TERM, RECORD_KEY
 
@@ -79,13 +79,13 @@ def unrepeated_records(log: DataFrame) -> DataFrame:
     about as many rows as it reads; partial aggregation still folds exact
     repeats that share a task.
     """
-    return record_key_counts(log).agg(F.count_if(F.col("n") == 1).alias("n"))
+    return count_groups(log, RECORD_KEY, lambda n: n == 1)
 
 
 def unrepeated_records_compat(log: DataFrame) -> DataFrame:
     """Report 3 keyed by the fields joined with '_', so tuples can collide."""
     joined = F.concat_ws("_", *[null_as_empty(c) for c in RECORD_KEY])
-    return count_by(log, joined.alias("record")).agg(F.count_if(F.col("n") == 1).alias("n"))
+    return count_groups(log, [joined.alias("record")], lambda n: n == 1)
 
 
 UNREPEATED_RECORDS_SQL = """
@@ -106,12 +106,12 @@ SELECT count(*) AS n FROM (
 
 def distinct_users(log: DataFrame) -> DataFrame:
     """Exact number of distinct non-empty users."""
-    return log.where(non_empty("uid")).agg(F.count_distinct("uid").alias("n"))
+    return distinct_count(log.where(non_empty("uid")), "uid")
 
 
 def distinct_users_compat(log: DataFrame) -> DataFrame:
     """Distinct users with NULL read as the empty string, which counts as a user."""
-    return log.agg(F.count_distinct(null_as_empty("uid")).alias("n"))
+    return distinct_count(log, null_as_empty("uid"))
 
 
 DISTINCT_USERS_SQL = """
@@ -164,14 +164,12 @@ def user_counts(log: DataFrame) -> DataFrame:
 
 def heavy_user_count(log: DataFrame, more_than: int = 2) -> DataFrame:
     """Non-empty users with strictly more than ``more_than`` rows."""
-    per_user = count_by(log.where(non_empty("uid")), "uid")
-    return per_user.agg(F.count_if(F.col("n") > more_than).alias("n"))
+    return count_groups(log.where(non_empty("uid")), ["uid"], lambda n: n > more_than)
 
 
 def heavy_user_count_compat(log: DataFrame, more_than: int = 2) -> DataFrame:
     """Heavy users with NULL read as the empty user, who counts too."""
-    per_user = count_by(log, null_as_empty("uid").alias("uid"))
-    return per_user.agg(F.count_if(F.col("n") > more_than).alias("n"))
+    return count_groups(log, [null_as_empty("uid").alias("uid")], lambda n: n > more_than)
 
 
 HEAVY_USER_COUNT_SQL = """
@@ -218,9 +216,7 @@ FROM (SELECT count(*) AS n FROM search_log GROUP BY coalesce(uid, '')) g
 
 def top_rank_click_share(log: DataFrame, max_rank: int = 10) -> DataFrame:
     """Ranked rows (rank >= 0) with rank <= ``max_rank``, over ranked rows."""
-    ranked = is_ranked("rank")
-    return log.agg(F.try_divide(F.count_if(ranked & rank_at_most("rank", max_rank)).cast("double"),
-                                F.nullif(F.count_if(ranked), F.lit(0)).cast("double")).alias("ratio"))
+    return share(log, rank_at_most("rank", max_rank), whole=is_ranked("rank"))
 
 
 def top_rank_click_share_compat(log: DataFrame, max_rank: int = 10) -> DataFrame:
@@ -246,9 +242,7 @@ SELECT CAST(least(a, b) AS DOUBLE) / nullif(greatest(a, b), 0) AS ratio FROM (
 
 def direct_url_share(log: DataFrame, marker: str = "www") -> DataFrame:
     """Ranked rows whose keyword contains ``marker``, over ranked rows."""
-    ranked = is_ranked("rank")
-    return log.agg(F.try_divide(F.count_if(ranked & looks_like_url("keyword", marker)).cast("double"),
-                                F.nullif(F.count_if(ranked), F.lit(0)).cast("double")).alias("ratio"))
+    return share(log, looks_like_url("keyword", marker), whole=is_ranked("rank"))
 
 
 def direct_url_share_compat(log: DataFrame, marker: str = "www") -> DataFrame:
