@@ -57,7 +57,7 @@ def _start(df_writer, out: str, available_now: bool, processing_time: str | None
 
 # ------------------------------------------------------------ raw log ingestion
 
-_STAGED_SCHEMA = T.StructType(TYPED_LINES_SCHEMA.fields + [
+STAGED_LINES_SCHEMA = T.StructType(TYPED_LINES_SCHEMA.fields + [
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("status", T.StringType())])
 
@@ -73,7 +73,7 @@ def start_ingest(lines: DataFrame, out: str, available_now: bool = True,
 
 def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """(typed click table, quarantine) built by ``start_ingest``."""
-    rows = sinks.read_batches(spark, f"{out}/lines", _STAGED_SCHEMA)
+    rows = sinks.read_batches(spark, f"{out}/lines", STAGED_LINES_SCHEMA)
     clicks = rows.where(F.col("status") == F.lit("good")).select(*TYPED_LINES_SCHEMA.names)
     bad = rows.where(F.col("status") == F.lit("bad")).select("file_name", "byte_offset", "value", "reason")
     return clicks, bad
@@ -100,7 +100,7 @@ def read_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ report counters
 
-_COUNTERS_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in (
+COUNTERS_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in (
     "rows", "nonempty_queries", "ranked_clicks", "top_rank_clicks", "url_like_ranked")])
 
 
@@ -121,17 +121,17 @@ def start_report_counters(log: DataFrame, out: str, max_rank: int = 10, marker:
 
 
 def read_report_counters(spark: SparkSession, out: str) -> DataFrame:
-    latest = sinks.delta_sum(spark, f"{out}/deltas", _COUNTERS_SCHEMA, [])
+    latest = sinks.delta_sum(spark, f"{out}/deltas", COUNTERS_SCHEMA, [])
     ranked = F.nullif(F.col("ranked_clicks"), F.lit(0)).cast("double")
     return latest.select(
-        *_COUNTERS_SCHEMA.names,
+        *COUNTERS_SCHEMA.names,
         F.try_divide(F.col("top_rank_clicks").cast("double"), ranked).alias("top_rank_click_share"),
         F.try_divide(F.col("url_like_ranked").cast("double"), ranked).alias("direct_url_share"))
 
 
 # ------------------------------------------------------------ hourly keyword counts
 
-_HOURLY_SCHEMA = T.StructType([
+HOURLY_COUNTS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("keyword", T.StringType()),
     T.StructField("n", T.LongType())])
 
@@ -148,12 +148,12 @@ def start_keyword_counts_hourly(log: DataFrame, out: str, available_now: bool =
 
 
 def read_keyword_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.delta_sum(spark, f"{out}/deltas", _HOURLY_SCHEMA, ["window_start", "keyword"])
+    return sinks.delta_sum(spark, f"{out}/deltas", HOURLY_COUNTS_SCHEMA, ["window_start", "keyword"])
 
 
 # ------------------------------------------------------------ distinct users per day
 
-_USER_DAY_SCHEMA = T.StructType([
+USER_DAY_COUNTS_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()), T.StructField("uid", T.StringType()), T.StructField("n", T.LongType())])
 
 
@@ -169,13 +169,13 @@ def start_distinct_users_daily(log: DataFrame, out: str, available_now: bool = T
 
 
 def read_distinct_users_daily(spark: SparkSession, out: str) -> DataFrame:
-    per_user = sinks.delta_sum(spark, f"{out}/deltas", _USER_DAY_SCHEMA, ["day", "uid"])
+    per_user = sinks.delta_sum(spark, f"{out}/deltas", USER_DAY_COUNTS_SCHEMA, ["day", "uid"])
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("rows"))
 
 
 # ------------------------------------------------------------ repeat searchers
 
-_SEARCHER_SCHEMA = T.StructType([T.StructField("uid", T.StringType()), T.StructField("n", T.LongType())])
+SEARCHER_COUNTS_SCHEMA = T.StructType([T.StructField("uid", T.StringType()), T.StructField("n", T.LongType())])
 
 
 def start_repeat_searchers(log: DataFrame, out: str, keyword: str = DEFAULT_TERM,
@@ -190,13 +190,13 @@ def start_repeat_searchers(log: DataFrame, out: str, keyword: str = DEFAULT_TERM
 
 def read_repeat_searchers(spark: SparkSession, out: str, keyword: str = DEFAULT_TERM,
                           more_than: int = 3) -> DataFrame:
-    counts = sinks.delta_sum(spark, f"{out}/deltas", _SEARCHER_SCHEMA, ["uid"])
+    counts = sinks.delta_sum(spark, f"{out}/deltas", SEARCHER_COUNTS_SCHEMA, ["uid"])
     return counts.where(F.col("n") > F.lit(more_than)).select("uid", F.lit(keyword).alias("keyword"), "n")
 
 
 # ------------------------------------------------------------ results store upsert
 
-_CELL_UPDATE_SCHEMA = T.StructType([
+CELL_UPDATES_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("row_key", T.StringType()),
     T.StructField("raw", T.StringType()), T.StructField("run_date", T.StringType()),
     T.StructField("dir_order", T.IntegerType()), T.StructField("line_no", T.IntegerType())])
@@ -224,7 +224,7 @@ def read_results_store(spark: SparkSession, out: str, cells: DataFrame) -> DataF
     A run that arrives late never replaces a newer run's value, because cells
     are compared by (run_date, report order, line) whatever batch brought them.
     """
-    updates = sinks.append_log(spark, f"{out}/updates", _CELL_UPDATE_SCHEMA)
+    updates = sinks.append_log(spark, f"{out}/updates", CELL_UPDATES_SCHEMA)
     new = updates.select("source", "row_key", "raw", F.col("run_date").alias("from_run"),
                          F.struct(F.lit(1).alias("side"), "run_date", "dir_order", "line_no").alias("_order"))
     old = cells.select("source", "row_key", "raw", F.lit(None).cast("string").alias("from_run"),

@@ -15,7 +15,10 @@ Two kinds of tables are built on this:
   count and nothing grows in the state store.
 
 Old batches are never rewritten, so a batch's write cost is proportional to
-its own input.
+its own input.  ``compact_deltas`` folds the batches up to a given one into a
+snapshot (``<path>.snapshots/upto=<id>``); readers then read the newest
+snapshot plus the later batches only, so reading stays cheap however long the
+stream has run.
 """
 
 from __future__ import annotations
@@ -55,14 +58,64 @@ def append_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return read_batches(spark, path, schema).drop("batch")
 
 
-def delta_sum(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The table a delta log has built: per key, the sum of every other column over all batches."""
-    rows = read_batches(spark, path, schema).drop("batch")
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids covered by the complete snapshots of a delta log, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}.snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _sum_by_key(rows: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     sums = [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
             for f in schema.fields if f.name not in keys]
     return rows.groupBy(*keys).agg(*sums) if keys else rows.agg(*sums)
 
 
+def delta_sum(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The table a delta log has built: per key, the sum of every other column over all batches.
+
+    Reads the newest snapshot and only the batches after it (the batch filter
+    prunes the other batch folders).
+    """
+    rows = read_batches(spark, path, schema)
+    covered = _snapshots(spark, path)
+    if covered:
+        upto = covered[-1]
+        snapshot = spark.read.schema(schema).parquet(f"{path}.snapshots/upto={upto}")
+        rows = rows.where(F.col("batch") > F.lit(upto)).drop("batch").unionByName(snapshot)
+    else:
+        rows = rows.drop("batch")
+    return _sum_by_key(rows, schema, keys)
+
+
+def compact_deltas(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                   upto_batch: int) -> str:
+    """Fold every batch up to ``upto_batch`` (and any older snapshot) into a new snapshot.
+
+    Pass a batch the query has already committed.  The snapshot becomes
+    visible to readers only once complete; batch folders are left in place.
+    """
+    rows = read_batches(spark, path, schema)
+    covered = [c for c in _snapshots(spark, path) if c <= upto_batch]
+    rows = rows.where(F.col("batch") <= F.lit(upto_batch))
+    if covered:
+        older = spark.read.schema(schema).parquet(f"{path}.snapshots/upto={covered[-1]}")
+        rows = rows.where(F.col("batch") > F.lit(covered[-1])).drop("batch").unionByName(older)
+    else:
+        rows = rows.drop("batch")
+    target = f"{path}.snapshots/upto={upto_batch}"
+    _sum_by_key(rows, schema, keys).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything available, then stop.
 

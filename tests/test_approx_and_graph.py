@@ -126,7 +126,9 @@ def test_components_match_union_find_on_a_long_chain(spark):
     assert got == _union_find_components(nodes, edges)
 
 
-def test_query_clusters_match_union_find(spark, log):
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_query_clusters_match_union_find(spark, folder):
+    log = spark.read.parquet(os.path.join(data_root(), folder, "search_log.parquet"))
     rows = log.select("keyword", "url").collect()
     nodes = sorted({r.keyword for r in rows if r.keyword})
     edges = [(r.keyword, r.url) for r in rows if r.keyword and r.url]

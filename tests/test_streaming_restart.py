@@ -164,3 +164,14 @@ def test_incremental_ingest_with_an_interrupted_run(spark):
     assert _rows(bad) == _rows(raw_log.malformed_lines(lines))
     manifest = incremental.read_manifest(spark, target)
     assert manifest.count() == manifest.select("file_name").distinct().count() == len(files)
+
+
+def test_compacted_delta_log_reads_the_same(spark, arrivals):
+    out = _run_in_two_sessions(spark, arrivals, Q.start_repeat_searchers)
+    before = _rows(Q.read_repeat_searchers(spark, out))
+    batches = sorted({r.batch for r in Q.sinks.read_batches(spark, f"{out}/deltas", Q.SEARCHER_COUNTS_SCHEMA)
+                      .select("batch").collect()})
+    Q.sinks.compact_deltas(spark, f"{out}/deltas", Q.SEARCHER_COUNTS_SCHEMA, ["uid"], batches[0])
+    assert _rows(Q.read_repeat_searchers(spark, out)) == before
+    Q.sinks.compact_deltas(spark, f"{out}/deltas", Q.SEARCHER_COUNTS_SCHEMA, ["uid"], batches[-1])
+    assert _rows(Q.read_repeat_searchers(spark, out)) == before
