@@ -3,7 +3,8 @@
 Both algorithms work on the edges as they are, never on the left-to-left
 projection, so a right node shared by very many left nodes (a popular url)
 costs rows proportional to its edges, not to their pairs.  Every step is a
-join of the edge table with a per-node table followed by an aggregation;
+join of the edge table with a per-node table followed by one aggregation
+that also carries each node's previous value (a union, not a second join);
 adaptive execution splits the join partitions of hot nodes.  Each round's
 per-node table is written as Parquet under the checkpoint folder, which cuts
 the lineage: a lost executor costs a recomputation from the last written round
@@ -61,10 +62,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     while True:
         iteration += 1
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
-        via_right = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand"))
-        stepped = (labels.join(via_right, "l", "left")
-                   .select("l", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           F.col("label").alias("old")))
+        candidates = e.join(right_labels, "r").select("l", F.lit(None).cast("long").alias("old"),
+                                                      F.col("rlabel").alias("cand"))
+        own = labels.select("l", F.col("label").alias("old"), F.col("label").alias("cand"))
+        stepped = (own.unionByName(candidates).groupBy("l")
+                   .agg(F.min("cand").alias("label"), F.min("old").alias("old")))
         parent = stepped.select(F.col("l").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
                   .select("l", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"))
@@ -117,12 +119,14 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
     scores, scores_path = scratch.write(ids.select(F.col("id").alias("node"), F.lit(1.0 / n).alias("score")),
                                         "scores-0")
     for round_no in range(1, iterations + 1):
-        flow = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        new = (scores.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", (F.lit((1.0 - damping) / n)
-                                + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("old")))
+        inflow = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
+                  .select(F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("inflow"),
+                          F.lit(0.0).alias("old")))
+        own = scores.select("node", F.lit(0.0).alias("inflow"), F.col("score").alias("old"))
+        new = (inflow.unionByName(own).groupBy("node")
+               .agg(F.sum("inflow").alias("inflow"), F.sum("old").alias("old"))
+               .select("node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("score"),
+                       "old"))
         new, new_path, seen = scratch.write(new, f"scores-{round_no}",
                                             delta=F.sum(F.abs(F.col("score") - F.col("old"))))
         delta = seen["delta"] or 0.0
