@@ -214,3 +214,29 @@ def test_text_offsets_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def test_click_log_text_round_trip(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clicklens.sources.tables import read_lines
+
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "search_log.parquet"))
+    fields = ["access_time", "uid", "keyword", "rank", "click_order", "url"]
+    # Only rows whose text fields hold no tab or line break can be written as one log line.
+    clean = log.where(~F.concat_ws("", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
+                      .rlike("[\t\n\r]"))
+    text = clean.select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
+                        .alias("value"))
+    text.write.option("lineSep", "\n").text(str(tmp_path / "log"))
+    parsed = raw_log.parse_click_log(raw_log.with_line_ids(read_lines(spark, str(tmp_path / "log"))))
+    good = parsed.where("ok").select(*fields)
+
+    def as_text(c):
+        return F.coalesce(F.col(c), F.lit(""))
+
+    expected = clean.where(F.col("rank").isNotNull()).select(
+        as_text("access_time").alias("access_time"), as_text("uid").alias("uid"),
+        as_text("keyword").alias("keyword"), "rank", "click_order", as_text("url").alias("url"))
+    assert sorted(map(tuple, good.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert parsed.where("NOT ok").count() == clean.where(F.col("rank").isNull()).count()
