@@ -1,8 +1,10 @@
 """Row predicates used by the reports, as JVM-side Column expressions.
 
 All of them are plain Spark expressions, so they stay inside whole-stage
-code generation and simple ones (equality, ranges) reach the Parquet scan as
-pushed filters.
+code generation.  Each is written as ``col IS NOT NULL AND <test>``: that is
+never NULL (FALSE AND NULL is FALSE), so it composes safely inside
+``count_if`` and under negation, and both parts reach the Parquet scan as
+pushed filters when used in ``where``.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def non_empty(col: str | Column) -> Column:
     predicate composes safely inside ``count_if``.
     """
     c = as_col(col)
-    return F.coalesce(c != F.lit(""), F.lit(False))
+    return c.isNotNull() & (c != F.lit(""))
 
 
 def keyword_is(col: str | Column, term: str) -> Column:
@@ -35,19 +37,19 @@ def keyword_is(col: str | Column, term: str) -> Column:
 def rank_at_most(col: str | Column, max_rank: int = 10) -> Column:
     """Rank not NULL and at most ``max_rank``; negative ranks included."""
     c = as_col(col)
-    return F.coalesce(c <= F.lit(max_rank), F.lit(False))
+    return c.isNotNull() & (c <= F.lit(max_rank))
 
 
 def is_ranked(col: str | Column) -> Column:
     """Rank not NULL and >= 0 (zero is a valid rank)."""
     c = as_col(col)
-    return F.coalesce(c >= F.lit(0), F.lit(False))
+    return c.isNotNull() & (c >= F.lit(0))
 
 
 def looks_like_url(col: str | Column, marker: str = "www") -> Column:
     """Keyword contains ``marker`` as a case-sensitive substring."""
     c = as_col(col)
-    return F.coalesce(c.contains(F.lit(marker)), F.lit(False))
+    return c.isNotNull() & c.contains(F.lit(marker))
 
 
 def looks_like_url_whole_match(col: str | Column, marker: str = "www") -> Column:
@@ -58,4 +60,4 @@ def looks_like_url_whole_match(col: str | Column, marker: str = "www") -> Column
     """
     c = as_col(col)
     no_breaks = ~c.rlike("[" + LINE_BREAK_CHARS + "]")
-    return F.coalesce(c.contains(F.lit(marker)) & no_breaks, F.lit(False))
+    return c.isNotNull() & c.contains(F.lit(marker)) & no_breaks

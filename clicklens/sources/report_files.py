@@ -68,20 +68,20 @@ def writable_labels(label: str | Column) -> Column:
 
 
 def write_report(df: DataFrame, path: str, label: str = "label", value: str = "value",
-                 order_by: Sequence[str | Column] | None = None) -> None:
+                 order_by: Sequence[str | Column] | None = None, mode: str = "errorifexists") -> None:
     """Write ``label TAB value`` lines with no header or quoting.
 
     NULL labels are written as the empty string; rows whose value is NULL
     write nothing, and labels that cannot round-trip (holding a tab, LF or CR)
     are skipped.  Lines are ordered by ``order_by`` (label byte order by
-    default) across the part files.  Writing into an existing folder is
-    refused.
+    default) across the part files.  By default writing into an existing
+    folder is refused; ``mode="overwrite"`` replaces it.
     """
     lab = F.coalesce(F.col(label), F.lit(""))
     rows = df.where(writable_labels(label) & F.col(value).isNotNull())
     keys = list(order_by) if order_by is not None else [lab]
     text = F.concat(lab, F.lit("\t"), F.col(value).cast("string")).alias("value")
-    rows.orderBy(*keys).select(text).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    rows.orderBy(*keys).select(text).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def union_reports(*reports: DataFrame) -> DataFrame:
