@@ -126,17 +126,3 @@ def normalize_keyword(col: str | Column = "keyword") -> Column:
 
 def null_as_empty(col: str | Column) -> Column:
     return F.coalesce(as_col(col), F.lit(""))
-
-
-def format_report_value(value: str | Column, kind: str) -> Column:
-    """Text of a report value: counts as integers, shares as Java doubles."""
-    v = as_col(value)
-    if kind == "ratio":
-        return v.cast("double").cast("string")
-    return v.cast("bigint").cast("string")
-
-
-def report_line(label: str | Column, value: str | Column, kind: str) -> Column:
-    """One ``label TAB value`` line; NULL when the value is NULL."""
-    text = format_report_value(value, kind)
-    return F.when(text.isNotNull(), F.concat(null_as_empty(as_col(label)), F.lit(TAB), text))
