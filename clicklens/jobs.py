@@ -415,3 +415,10 @@ def streaming_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "streaming_results_upsert")
     _run(streams.start_results_upsert(_stream(spark, data_dir, "report_lines"), out))
     return streams.read_results_store(spark, out, read_table(spark, data_dir, "result_cells"))
+
+
+def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed results table after loading the ten reports: (report, row_key, value, raw)."""
+    out = work_path(spark, "results_table")
+    suite.report_suite(spark, _log(spark, data_dir), out, store=f"{out}/store")
+    return store_io.read_latest(spark, f"{out}/store", suite.RESULTS_SCHEMA)

@@ -240,3 +240,14 @@ def test_click_log_text_round_trip(spark, tmp_path):
         as_text("keyword").alias("keyword"), "rank", "click_order", as_text("url").alias("url"))
     assert sorted(map(tuple, good.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert parsed.where("NOT ok").count() == clean.where(F.col("rank").isNull()).count()
+
+
+def test_results_table_holds_every_report_line(spark):
+    from clicklens import jobs
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = {(r.report, r.row_key): (r.value, r.raw) for r in jobs.results_table(spark, data_dir).collect()}
+    suite_rows = {(r.report, r.row_key): r.value for r in jobs.report_suite(spark, data_dir).collect()}
+    assert {k: v for k, (v, _) in table.items()} == suite_rows
+    for (report, row_key), (value, raw) in table.items():
+        assert raw is None if value is None else raw.startswith(row_key + "\t")
