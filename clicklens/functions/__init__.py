@@ -1,0 +1 @@
+"""Column expressions: predicates over click rows and text parsing helpers."""

@@ -1,0 +1 @@
+"""The reports and analyses, as functions from DataFrames to DataFrames."""

@@ -38,9 +38,16 @@ DEFAULT_LATENESS = "4 days"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (those matching ``glob``) as a stream."""
+                max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` (those matching ``glob``) as a stream.
+
+    Spark's file source ignores a new file whose modification time is older
+    than the newest file seen by more than ``max_file_age`` (7 days unless
+    set); raise it when old files may be copied into the folder late.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_file_age is not None:
+        reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
