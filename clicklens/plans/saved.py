@@ -16,8 +16,7 @@ from clicklens.functions.text import first_field, null_as_empty
 from clicklens.operators.counting import count_by
 from clicklens.operators.joins import ratio_of
 from clicklens.schema import REPORTS
-from clicklens.sources.report_files import (
-    parse_report_lines, path_part, report_dir_order, union_reports)
+from clicklens.sources.report_files import parse_report_lines, path_part, report_dir_order
 from clicklens.sources.store import to_keyed_rows
 
 RUN = ("source", "run_date")
@@ -70,10 +69,12 @@ FROM report_lines
 
 def report_union(lines: DataFrame,
                  report_dirs: tuple[str, ...] = ("4_IndependentUID", "6_QueriesGreaterThan2")) -> DataFrame:
-    """The saved lines of the given report folders, from every run, repeats kept."""
+    """The saved lines of the given report folders, from every run, repeats kept.
+
+    One scan with a folder filter gives the union of the folders' lines.
+    """
     parsed = parse_report_lines(lines)
-    parts = [parsed.where(F.col("report_dir") == F.lit(d)) for d in report_dirs]
-    return union_reports(*parts)
+    return parsed.where(F.col("report_dir").isin(list(report_dirs)))
 
 
 REPORT_UNION_SQL = (

@@ -30,7 +30,7 @@ from clicklens.functions.text import access_day, null_as_empty
 from clicklens.plans import reports as R
 from clicklens.schema import DEFAULT_TERM, REPORTS, REPORTS_BY_NAME
 from clicklens.sources import store as S
-from clicklens.sources.report_files import writable_labels
+from clicklens.sources.report_files import union_reports, writable_labels
 
 RESULT_COLUMNS = ("report", "row_key", "value")
 
@@ -128,7 +128,7 @@ def compute_reports(log: DataFrame, params: SuiteParams | None = None, compat: b
     top_df = R.top_keywords_compat(log, p.k) if compat else R.top_keywords(log, p.k)
     top = top_df.select(F.lit("top_keywords").alias("report"),
                         F.col("keyword").alias("row_key"), F.col("n").cast("double").alias("value"))
-    return scalars.unionByName(unrepeated).unionByName(top).unionByName(searchers)
+    return union_reports(scalars, unrepeated, top, searchers)
 
 
 def with_report_lines(results: DataFrame) -> DataFrame:
