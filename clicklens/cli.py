@@ -6,10 +6,10 @@ Examples::
     python -m clicklens suite --log /data/search_log.parquet --out /data/run-20260301 \\
         --store /data/results-store
 
-    # the whole original job from raw tab-separated log files
+    # the whole job from raw tab-separated log files
     python -m clicklens raw --text /logs/20260301/ --out /data/run-20260301 --store /data/results-store
 
-    # the as-coded variant, for comparison with earlier saved output
+    # the legacy semantics, for comparison with earlier saved output
     python -m clicklens suite --log /data/search_log.parquet --out /data/compat-run --compat
 
 Spark settings come from the usual ``spark-submit`` options or
@@ -58,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     p_suite = sub.add_parser("suite", help="ten reports over a typed click log")
     p_suite.add_argument("--log", required=True, nargs="+", help="Parquet click log path(s)")
-    p_suite.add_argument("--compat", action="store_true", help="compute the as-coded results")
+    p_suite.add_argument("--compat", action="store_true", help="compute the legacy-semantics results")
     common(p_suite)
 
     p_raw = sub.add_parser("raw", help="ten reports from raw tab-separated log text")

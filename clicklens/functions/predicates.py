@@ -53,7 +53,7 @@ def looks_like_url(col: str | Column, marker: str = "www") -> Column:
 
 
 def looks_like_url_whole_match(col: str | Column, marker: str = "www") -> Column:
-    """The original whole-string pattern match ``.*www.*``.
+    """The legacy whole-string pattern match ``.*www.*``.
 
     A regex '.' does not cross line breaks, so a keyword holding one of
     ``LINE_BREAK_CHARS`` never matches even if it contains the marker.

@@ -3,8 +3,8 @@
 Each report is a function from a click-log DataFrame (columns of
 ``clicklens.schema.SEARCH_LOG_SCHEMA``; extra columns are ignored) to a small
 result DataFrame.  Parameters default to the values the reports have always
-used.  A ``*_compat`` variant reproduces the result the original MapReduce
-code computes where its code and its evident intent differ:
+used.  A ``*_compat`` variant keeps the legacy semantics behind report output
+saved by earlier runs, so new results can be compared with old ones:
 
 * its emptiness guards are always true, so empty users and keywords count;
 * its record key joins fields with '_', so different tuples can collide;
@@ -52,7 +52,7 @@ def nonempty_queries(log: DataFrame) -> DataFrame:
 
 
 def nonempty_queries_compat(log: DataFrame) -> DataFrame:
-    """All rows: the original emptiness guard never rejects one."""
+    """All rows: the legacy emptiness guard never rejects one."""
     return log.agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -226,7 +226,7 @@ WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.source = c.source AND w.row_key = c.ro
 
 
 def results_load_compat(lines: DataFrame) -> DataFrame:
-    """The original load: one key space for all reports and sources, last write wins.
+    """The legacy load: one key space for all reports and sources, last write wins.
 
     Runs apply by run_date then source, so a top keyword spelled like a report
     label replaces that report's cell.

@@ -114,7 +114,7 @@ def compute_reports(log: DataFrame, params: SuiteParams | None = None, compat: b
     Scalar reports give one row keyed by their label; top keywords give one row
     per keyword and repeat searchers one per user (row key ``uid_keyword``).
     A zero count is 0.0 and a ratio with a zero divisor is NULL.  With
-    ``compat`` every report takes its as-coded value.
+    ``compat`` every report takes its legacy-semantics value.
     """
     p = params or SuiteParams()
     per_user = _per_user(log, p, compat)
@@ -193,7 +193,7 @@ def report_suite(spark: SparkSession, log: DataFrame, out_dir: str, store: str |
 
 def report_suite_compat(spark: SparkSession, log: DataFrame, out_dir: str,
                         params: SuiteParams | None = None) -> DataFrame:
-    """The ten reports as the original code computes them, written as text reports."""
+    """The ten reports with legacy semantics, written as text reports."""
     return publish(spark, compute_reports(log, params, compat=True), out_dir, None)
 
 
