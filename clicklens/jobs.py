@@ -39,6 +39,7 @@ def nonempty_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonempty_queries_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 2, legacy semantics: every row counts, whatever its keyword."""
     return reports.nonempty_queries_compat(_log(spark, data_dir))
 
 
@@ -48,6 +49,7 @@ def unrepeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_records_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 3, legacy semantics: record keys joined with '_' before counting."""
     return reports.unrepeated_records_compat(_log(spark, data_dir))
 
 
@@ -57,6 +59,7 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_users_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 4, legacy semantics: the empty (or NULL) user counts as a user."""
     return reports.distinct_users_compat(_log(spark, data_dir))
 
 
@@ -66,6 +69,7 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_keywords_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 5, legacy semantics: one keyword per distinct count, the greatest one."""
     return reports.top_keywords_compat(_log(spark, data_dir))
 
 
@@ -75,6 +79,7 @@ def heavy_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_user_count_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 6, legacy semantics: the empty user counts too."""
     return reports.heavy_user_count_compat(_log(spark, data_dir))
 
 
@@ -84,6 +89,7 @@ def heavy_user_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_user_share_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 7, legacy semantics: the empty user counts in both counts."""
     return reports.heavy_user_share_compat(_log(spark, data_dir))
 
 
@@ -93,6 +99,7 @@ def top_rank_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rank_click_share_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 8, legacy semantics: smaller count over larger, negative ranks in the numerator."""
     return reports.top_rank_click_share_compat(_log(spark, data_dir))
 
 
@@ -102,6 +109,7 @@ def direct_url_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_url_share_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 9, legacy semantics: whole-keyword match at any rank, smaller count over larger."""
     return reports.direct_url_share_compat(_log(spark, data_dir))
 
 
@@ -113,86 +121,107 @@ def repeat_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ count tables and analytics
 
 def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per user; empty and NULL users are groups of their own."""
     return reports.user_counts(_log(spark, data_dir))
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact keyword; empty and NULL keywords are groups of their own."""
     return reports.keyword_counts(_log(spark, data_dir))
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per record key (access_time, uid, keyword, url)."""
     return analytics.record_counts(_log(spark, data_dir))
 
 
 def summed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-record counts summed up to per-user totals."""
     return analytics.summed_counts(_log(spark, data_dir))
 
 
 def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than two rows, with their row counts."""
     return analytics.heavy_users(_log(spark, data_dir))
 
 
 def click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ranked clicks, ranked clicks and URL-like queries in one pass."""
     return analytics.click_counters(_log(spark, data_dir))
 
 
 def rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per clicked rank and each rank's share of all rows."""
     return analytics.rank_histogram(_log(spark, data_dir))
 
 
 def url_like_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords containing 'www' with their rows and ranked rows."""
     return analytics.url_like_keywords(_log(spark, data_dir))
 
 
 def keyword_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (user, keyword) pair."""
     return analytics.keyword_user_counts(_log(spark, data_dir))
 
 
 def repeat_searchers_all_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every keyword, users who searched it more than three times."""
     return analytics.repeat_searchers_all_keywords(_log(spark, data_dir))
 
 
 def top_keywords_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent keywords of each click day, numbered."""
     return analytics.top_keywords_per_day(_log(spark, data_dir))
 
 
 def keyword_url_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per (keyword, url) and each url's share of its keyword's clicks."""
     return analytics.keyword_url_clicks(_log(spark, data_dir))
 
 
 def host_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct users per clicked web host."""
     return analytics.host_clicks(_log(spark, data_dir))
 
 
 def normalized_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts after trimming white space and lower-casing, with spellings merged."""
     return analytics.normalized_keyword_counts(_log(spark, data_dir))
 
 
 def user_keyword_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows, distinct keywords and rows per keyword."""
     return analytics.user_keyword_diversity(_log(spark, data_dir))
 
 
 def daily_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and first-seen users per click day."""
     return analytics.daily_new_users(_log(spark, data_dir))
 
 
 def late_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click day: rows, rows stored over an hour late, and the largest delay."""
     return analytics.late_rows_by_day(_log(spark, data_dir))
 
 
 def suspected_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users holding more than 1% of all rows, with their active hours."""
     return analytics.suspected_bots(_log(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with the most rows, numbered."""
     return analytics.top_users(_log(spark, data_dir))
 
 
 def click_position_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: ranked clicks, clicks in the top ten and their share."""
     return analytics.click_position_by_keyword(_log(spark, data_dir))
 
 
 def judgment_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One majority navigational label per judged keyword (NULL on a tie)."""
     return analytics.judgment_majority(read_table(spark, data_dir, "query_judgments"))
 
 
@@ -242,22 +271,27 @@ def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved report lines as keyed store cells: first field as row key, whole line as cell."""
     return saved.keyed_rows(_report_lines(spark, data_dir))
 
 
 def report_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved distinct-user and heavy-user report lines of every run, in one table."""
     return saved.report_union(_report_lines(spark, data_dir))
 
 
 def keyed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: saved heavy users over saved distinct users."""
     return saved.keyed_ratio(_report_lines(spark, data_dir))
 
 
 def saved_ratio_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose saved heavy-user share disagrees with their saved counts."""
     return saved.saved_ratio_mismatches(_report_lines(spark, data_dir))
 
 
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every saved one-line report value since the previous run of its source."""
     return saved.report_diff(_report_lines(spark, data_dir))
 
 
@@ -271,6 +305,7 @@ def results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_load_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy store load: one key space for all reports and sources."""
     return saved.results_load_compat(_report_lines(spark, data_dir))
 
 
@@ -291,6 +326,7 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_suite_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reports with legacy semantics, also written as text reports."""
     out = work_path(spark, "report_suite_compat")
     return suite.report_suite_compat(spark, _log(spark, data_dir), out)
 
@@ -302,28 +338,34 @@ def click_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scalar reports computed for each click day."""
     return suite.daily_report_suite(_log(spark, data_dir))
 
 
 # ------------------------------------------------------------ approximate reports
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users (HyperLogLog, about 1% standard error)."""
     return approx.approx_distinct_users(_log(spark, data_dir))
 
 
 def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users and exact rows per click day."""
     return approx.approx_distinct_users_daily(_log(spark, data_dir))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 keywords from a bounded-memory summary, counts within 0.1% of all rows."""
     return approx.approx_top_keywords(_log(spark, data_dir))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of rows per user."""
     return approx.approx_user_activity_quantiles(_log(spark, data_dir))
 
 
 def sampled_click_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-rank click share estimated from a 1% row sample."""
     return approx.sampled_click_counters(_log(spark, data_dir))
 
 
@@ -382,36 +424,42 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log read as a stream with repeated rows dropped."""
     out = work_path(spark, "streaming_dedup")
     _run(streams.start_dedup(_stream(spark, data_dir, "search_log"), out))
     return streams.read_dedup(spark, out)
 
 
 def streaming_report_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global counters and shares kept up to date over the streaming log."""
     out = work_path(spark, "streaming_report_counters")
     _run(streams.start_report_counters(_stream(spark, data_dir, "search_log"), out))
     return streams.read_report_counters(spark, out)
 
 
 def streaming_keyword_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts per click hour over the streaming log; late rows count."""
     out = work_path(spark, "streaming_keyword_counts_hourly")
     _run(streams.start_keyword_counts_hourly(_stream(spark, data_dir, "search_log"), out))
     return streams.read_keyword_counts_hourly(spark, out)
 
 
 def streaming_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and rows per click day over the streaming log."""
     out = work_path(spark, "streaming_distinct_users_daily")
     _run(streams.start_distinct_users_daily(_stream(spark, data_dir, "search_log"), out))
     return streams.read_distinct_users_daily(spark, out)
 
 
 def streaming_repeat_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat searchers of the fixed keyword, kept up to date over the stream."""
     out = work_path(spark, "streaming_repeat_searchers")
     _run(streams.start_repeat_searchers(_stream(spark, data_dir, "search_log"), out))
     return streams.read_repeat_searchers(spark, out)
 
 
 def streaming_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved report lines upserted into the keyed store as they stream in."""
     out = work_path(spark, "streaming_results_upsert")
     _run(streams.start_results_upsert(_stream(spark, data_dir, "report_lines"), out))
     return streams.read_results_store(spark, out, read_table(spark, data_dir, "result_cells"))
