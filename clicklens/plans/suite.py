@@ -165,11 +165,11 @@ def write_text_reports(results: DataFrame, out_dir: str) -> str:
 
 def load_results(spark: SparkSession, results: DataFrame, store: str) -> str:
     """Upsert (report, row_key) results into the versioned keyed store; returns the new version."""
+    updates = results.select(*RESULTS_SCHEMA.names)
     current = S.read_latest(spark, store, RESULTS_SCHEMA)
     if current is None:
-        current = spark.createDataFrame([], RESULTS_SCHEMA)
-    merged = S.upsert(current, results.select(*RESULTS_SCHEMA.names), ["report", "row_key"])
-    return S.write_version(merged, store)
+        return S.write_version(updates, store)
+    return S.write_version(S.upsert(current, updates, ["report", "row_key"]), store)
 
 
 def publish(spark: SparkSession, results: DataFrame, out_dir: str, store: str | None = None,
