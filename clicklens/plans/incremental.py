@@ -48,16 +48,12 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, target: str) -> int
     last = manifest.agg(F.max("batch")).first()[0]
     batch = 0 if last is None else last + 1
     fresh = lines.join(manifest.select("file_name"), "file_name", "left_anti")
+    if fresh.limit(1).count() == 0:
+        return None
     staged = staged_for_write(fresh)
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{target}/lines/batch={batch}")
-    written = spark.read.schema(_STAGED_SCHEMA).parquet(f"{target}/lines").where(F.col("batch") == batch)
-    files = written.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    # Files made only of blank lines leave no typed rows but still count as ingested.
-    blank_only = (fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-                  .join(files.select("file_name"), "file_name", "left_anti"))
-    entries = files.unionByName(blank_only)
-    if entries.limit(1).count() == 0:
-        return None
+    # Every new file is recorded, also one made only of blank lines (which yields no rows).
+    entries = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     entries.write.mode("overwrite").parquet(f"{target}/manifest/batch={batch}")
     return batch
 
