@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.llm.corpus import read_corpus
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.quality import line_quality
+from clicklens.llm.sharding import assign_shards
+from clicklens.llm.similarity_join import Similarity, near_duplicates
 from clicklens.llm.token_files import read_token_files, write_token_files
 from clicklens.session import work_path
 
@@ -37,3 +39,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the keep or reject decision of every document."""
     return line_quality(read_corpus(spark, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document; shards hold at most 64 MB of text."""
+    return assign_shards(read_corpus(spark, data_dir), max_bytes=64 << 20)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 over four-word shingles."""
+    return near_duplicates(read_corpus(spark, data_dir), Similarity(words=4, percent=85))

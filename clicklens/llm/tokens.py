@@ -15,7 +15,7 @@ _PIECE = re.compile(
     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
-class TextEncoder:
+class TextEncoder(dict):
     """Encodes texts piece by piece and remembers the pieces, which repeat far more than texts do.
 
     A piece is about a word, with the space before it.  Splitting there never
@@ -24,30 +24,24 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
+        super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self.vocabulary = tokenizer.get_vocab_size()
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
         self._remember = remember
 
-    def _piece(self, piece: str) -> bytes:
-        return b"".join(token.id.to_bytes(4, "little") for part, _ in self._split(self._normalize(piece))
-                        for token in self._merge(part))
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self._remember:
+            self.clear()
+        ids = self[piece] = b"".join([token.id.to_bytes(4, "little") for part, _ in self._split(self._normalize(piece))
+                                      for token in self._merge(part)])
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        pieces = _PIECE.findall(text)
-        known = self._known
-        new = set(pieces).difference(known)
-        if new:
-            if len(known) + len(new) > self._remember:
-                known.clear()
-                new = set(pieces)
-            for piece in new:
-                known[piece] = self._piece(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
 @lru_cache(maxsize=2)
