@@ -39,6 +39,7 @@ from clicklens.session import ScratchTables
 
 COUNTERS = 1 << 20
 _CHUNK = 1 << 14
+SLOTS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,12 @@ def may_link(a: str, b: str, rule: Similarity) -> Column:
                      <= {100 - p} * ({a}.size + {b}.size), true)""")
 
 
+def may_overlap(a: str, b: str, rule: Similarity) -> Column:
+    """Whether a first common shingle at these places leaves the overlap that similar sets need."""
+    p = rule.percent
+    return F.expr(f"{100 + p} * least({a}.size - {a}.at, {b}.size - {b}.at) >= {p} * ({a}.size + {b}.size)")
+
+
 def shared_posts(groups: DataFrame) -> DataFrame:
     """A row for each group and prefix shingle that another group has too: ``shingle``, its place ``at``, the
     group, and its ``reach``: how many such shingles it has.  The text that others were copied from has most."""
@@ -139,10 +146,10 @@ def shared_posts(groups: DataFrame) -> DataFrame:
 
 def hub_pairs(posts: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs of set keys: one set of each group with one of the widest and of the first group of each of its shingles."""
-    rest = ("group_id", "set_key", "size", "low", "high")
+    rest = ("group_id", "set_key", "size", "at", "low", "high")
     hubs = posts.groupBy("shingle").agg(F.max(F.struct("reach", *rest)).alias("widest"), F.min(F.struct(*rest)).alias("first"))
     linked = posts.alias("g").join(hubs, "shingle")
-    pairs = [linked.where(may_link("g", h, rule) & F.expr(f"g.set_key != {h}.set_key"))
+    pairs = [linked.where(may_link("g", h, rule) & may_overlap("g", h, rule) & F.expr(f"g.set_key != {h}.set_key"))
              .select(F.least("g.set_key", f"{h}.set_key").alias("a"), F.greatest("g.set_key", f"{h}.set_key").alias("b"))
              for h in ("widest", "first")]
     return pairs[0].union(pairs[1]).distinct()
@@ -150,11 +157,8 @@ def hub_pairs(posts: DataFrame, rule: Similarity) -> DataFrame:
 
 def group_pairs(posts: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs of groups that share a prefix shingle, may be similar enough and aren't connected yet."""
-    p = rule.percent
-    # The least overlap of two similar sets, and what a first common shingle at these places leaves possible.
-    fits = F.expr(f"""a.shingle = b.shingle AND a.group_id < b.group_id AND coalesce(a.label != b.label, true)
-        AND {100 + p} * least(a.size - a.at, b.size - b.at) >= {p} * (a.size + b.size)""")
-    return (posts.alias("a").join(posts.alias("b"), fits & may_link("a", "b", rule))
+    fits = F.expr("a.shingle = b.shingle AND a.group_id < b.group_id AND coalesce(a.label != b.label, true)")
+    return (posts.alias("a").join(posts.alias("b"), fits & may_link("a", "b", rule) & may_overlap("a", "b", rule))
             .select(F.col("a.group_id").alias("a"), F.col("b.group_id").alias("b")).distinct())
 
 
@@ -193,18 +197,31 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
-    """The sorted shingles of the classes in ``wanted`` (``doc_id`` of a member, ``set_key``)."""
+    """The sorted shingles of the classes in ``wanted`` (``doc_id`` of a member, ``set_key``).
+
+    A bitmap of fixed size over hashed ids keeps other documents out before anything is shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    rows = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bitmaps = {row.bucket: np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little") for row in rows}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes(t.as_py(), rule.words)) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([set_key(s) for s in sets], pa.int64()), batch["set_key"],
-                pa.array([s.tobytes() for s in sets], pa.binary())], ["found", "set_key", "shingles"])
+            places = zip(batch["bucket"].to_pylist(), batch["position"].to_pylist())
+            hits = batch.filter(pa.array([b in bitmaps and bool(bitmaps[b][p]) for b, p in places], pa.bool_()))
+            for at in range(0, hits.num_rows, 500):
+                part = hits.slice(at, 500)
+                sets = [np.unique(shingle_hashes(t.as_py(), rule.words)) for t in part["text"]]
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"], pa.array([set_key(s) for s in sets], pa.int64()),
+                    pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "set_key", "shingles"])
 
     # An id may stand on several rows; only the text behind the class counts.
-    return (docs.join(wanted, "doc_id").select("text", "set_key")
-            .mapInArrow(run, "found long, set_key long, shingles binary")
-            .where("found = set_key").drop("found").dropDuplicates(["set_key"]))
+    return (docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket"),
+                        F.bitmap_bit_position(slot).alias("position"))
+            .mapInArrow(run, "doc_id long, set_key long, shingles binary")
+            .join(wanted, ["doc_id", "set_key"], "left_semi").dropDuplicates(["set_key"]).drop("doc_id"))
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -221,10 +238,13 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     keys = classes.select("set_key", "doc_id")
 
     def check(pairs: DataFrame, name: str) -> DataFrame:
-        pairs, _ = scratch.write(pairs, f"{name}-pairs")
+        pairs, pairs_path = scratch.write(pairs, f"{name}-pairs")
         wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct().join(keys, "set_key")
-        sets, _ = scratch.write(full_sets(docs, wanted, rule), f"{name}-sets")
-        return scratch.write(verified(pairs, sets, rule), f"{name}-links")[0]
+        sets, sets_path = scratch.write(full_sets(docs, wanted, rule), f"{name}-sets")
+        links, _ = scratch.write(verified(pairs, sets, rule), f"{name}-links")
+        scratch.drop(pairs_path)
+        scratch.drop(sets_path)
+        return links
 
     near = check(hub_pairs(posts, rule), "hub")
     plain = classes.drop("prefix")
