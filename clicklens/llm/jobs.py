@@ -9,13 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicklens.llm.context_tree import model_scores
 from clicklens.llm.corpus import read_corpus
+from clicklens.llm.decontamination import leaks
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.quality import line_quality
+from clicklens.llm.repeats import remove_repeats
+from clicklens.llm.secret_scan import find_secrets
 from clicklens.llm.sharding import assign_shards
 from clicklens.llm.similarity_join import Similarity, near_duplicates
 from clicklens.llm.token_files import read_token_files, write_token_files
+from clicklens.llm.wrappers import extract_main_text
 from clicklens.session import work_path
 
 
@@ -49,3 +55,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 over four-word shingles."""
     return near_duplicates(read_corpus(spark, data_dir), Similarity(words=4, percent=85))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or edited."""
+    return leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur elsewhere too."""
+    return remove_repeats(read_corpus(spark, data_dir), length=400)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with a checksum of what the rules found."""
+    return find_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under models of the training documents."""
+    return model_scores(read_corpus(spark, data_dir))

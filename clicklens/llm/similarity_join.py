@@ -263,3 +263,17 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     components = named.join(least, "label").select("set_key", "component_id")
     return (found.join(components, "set_key", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that come first in their component.
+
+    Of rows with the same id and text one stays.  An id on rows with different texts goes only when all
+    of them are linked to lesser ids, and rows without an id stay.
+    """
+    ids = (near_duplicates(docs, rule).groupBy("doc_id")
+           .agg(F.max(F.expr("component_id = doc_id")).alias("_first"), F.count("*").alias("_rows"))
+           .where("doc_id IS NOT NULL AND (NOT _first OR _rows > 1)"))
+    marked = docs.join(ids, "doc_id", "left")
+    repeated = marked.where("_first AND _rows > 1").dropDuplicates(["doc_id", "text"])
+    return marked.where("_first IS NULL").unionByName(repeated).select(docs.columns)
