@@ -134,10 +134,13 @@ def repeated_starts(texts: DataFrame, length: int, scratch: ScratchTables) -> Da
             break
         size //= 4
         parts = F.expr(f"transform(sequence(0, 3), i -> start + {size} * i)")
-        # A settled block goes on while an open one may need it as its other place.
-        needed = (judged.where("all_twice IS NULL").select("shared").distinct()
+        # An open block may have its other places in settled ones; of equal settled blocks one goes on for that.
+        open_blocks = judged.where("all_twice IS NULL").select("text_key", "start", "shared")
+        settled = (judged.where("all_twice").groupBy("whole")
+                   .agg(F.min(F.struct("text_key", "start", "shared")).alias("one")).select("one.*"))
+        needed = (open_blocks.select("shared").distinct()
                   .join(twice.withColumnRenamed("bucket", "shared"), "shared", "left_semi"))
-        still = (judged.join(needed, "shared", "left_semi")
+        still = (open_blocks.unionAll(settled).join(needed, "shared", "left_semi")
                  .select("text_key", F.explode(parts).alias("place"))
                  .groupBy("text_key").agg(F.collect_list("place").alias("places")))  # no longer than the text
         texts = texts.drop("places").join(still, "text_key")

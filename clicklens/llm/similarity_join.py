@@ -186,8 +186,8 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         for batch in batches:
             good = []
             for one, two in zip(batch["set_a"], batch["set_b"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
-                common = len(x) + len(y) - len(np.union1d(x, y))
+                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (one, two))
+                common = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * common >= rule.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
@@ -197,7 +197,8 @@ def verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
-    """The sorted shingles of the classes in ``wanted`` (``doc_id`` of a member, ``set_key``).
+    """The sorted shingles of the classes in ``wanted`` (``doc_id`` of a member, ``set_key``), 32 bits each:
+    two shingles of a pair are alike by chance once in billions.
 
     A bitmap of fixed size over hashed ids keeps other documents out before anything is shuffled.
     """
@@ -215,7 +216,8 @@ def full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame
                 sets = [np.unique(shingle_hashes(t.as_py(), rule.words)) for t in part["text"]]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([set_key(s) for s in sets], pa.int64()),
-                    pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "set_key", "shingles"])
+                    pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())],
+                    ["doc_id", "set_key", "shingles"])
 
     # An id may stand on several rows; only the text behind the class counts.
     return (docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket"),
