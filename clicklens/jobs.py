@@ -17,7 +17,7 @@ from clicklens.schema import SEARCH_LOG_SCHEMA, TABLE_SCHEMAS
 from clicklens.session import work_path
 from clicklens.sources import raw_log, report_files
 from clicklens.sources import store as store_io
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import is_folder, read_table, table_path
 from clicklens.streaming import queries as streams
 from clicklens.streaming import sinks
 
@@ -409,6 +409,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream of its files, whether it is one file or a folder of them."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return streams.read_stream(spark, path, TABLE_SCHEMAS[table])
     return streams.read_stream(spark, data_dir, TABLE_SCHEMAS[table], glob=f"{table}.parquet")
 
 

@@ -87,13 +87,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
 def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "right",
                          weight: str = "weight", damping: float = 0.85,
-                         iterations: int = 20, tolerance: float = 1e-4) -> DataFrame:
+                         max_iterations: int = 1000, tolerance: float = 1e-4) -> DataFrame:
     """Stationary scores of a random walk with restarts on a weighted bipartite graph.
 
     From a node the walk follows an edge with probability proportional to its
     weight; with probability ``1 - damping`` it restarts at a uniformly chosen
     node.  Every node has an edge, so no score leaks.  Iterates until the total
-    (L1) score change is below ``tolerance`` or ``iterations`` rounds ran.
+    (L1) score change is below ``tolerance``; ``max_iterations`` only guards against
+    runaway jobs and raises an error.
     Nodes are numbered first, so every round shuffles longs.  Returns
     (node, side, score) with side 'left' or 'right'; scores sum to 1.
     """
@@ -118,7 +119,7 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
         return spark.createDataFrame([], "node string, side string, score double")
     scores, scores_path = scratch.write(ids.select(F.col("id").alias("node"), F.lit(1.0 / n).alias("score")),
                                         "scores-0")
-    for round_no in range(1, iterations + 1):
+    for round_no in range(1, max_iterations + 1):
         inflow = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("inflow"),
                           F.lit(0.0).alias("old")))
@@ -134,6 +135,8 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
         scores, scores_path = new.select("node", "score"), new_path
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"the walk did not converge in {max_iterations} rounds")
     named = scores.join(ids.select(F.col("id").alias("node"), "value"), "node")
     side = F.when(F.substring("value", 1, 1) == F.lit("L"), F.lit("left")).otherwise(F.lit("right"))
     return named.select(F.expr("substring(value, 2)").alias("node"), side.alias("side"), "score")

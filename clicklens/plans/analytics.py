@@ -18,6 +18,7 @@ from clicklens.functions.text import access_day, access_hour, click_timestamp, n
 from clicklens.operators.counting import count_by, count_where, frequent_groups, sum_counts
 from clicklens.operators.ranking import top_k_per_group
 from clicklens.schema import RECORD_KEY
+from clicklens.session import ScratchTables
 
 
 def record_counts(log: DataFrame) -> DataFrame:
@@ -146,13 +147,12 @@ WHERE position <= 50
 def keyword_url_clicks(log: DataFrame) -> DataFrame:
     """Clicks per (keyword, url) and each url's share of its keyword's clicks.
 
-    Keyword totals are summed from the pair counts and joined back; a keyword
-    with very many urls becomes a skewed join partition that adaptive
-    execution splits, instead of one window task holding all its urls.
+    Keyword totals are written first and joined back.  The join then reads plain
+    shuffles, so adaptive execution can split a keyword with very many urls.
     """
     rows = log.where(non_empty("keyword") & non_empty("url"))
     pairs = count_by(rows, "keyword", "url")
-    totals = sum_counts(pairs, ["keyword"], name="total")
+    totals, _ = ScratchTables(log.sparkSession, "keyword-urls").write(count_by(rows, "keyword", name="total"), "totals")
     return (pairs.join(totals, "keyword")
             .select("keyword", "url", "n", (F.col("n") / F.col("total")).alias("share")))
 

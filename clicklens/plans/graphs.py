@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.predicates import non_empty
 from clicklens.operators.graph import connected_components, weighted_random_walk
+from clicklens.session import ScratchTables
 
 
 def click_edges(log: DataFrame) -> DataFrame:
@@ -25,12 +26,14 @@ def query_clusters(log: DataFrame) -> DataFrame:
     nodes = log.where(non_empty("keyword")).select(F.col("keyword").alias("node")).distinct()
     edges = click_edges(log).select(F.col("keyword").alias("left"), F.col("url").alias("right"))
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    # Written first, so that the join reads plain shuffles and can split a giant cluster.
+    sizes, _ = ScratchTables(log.sparkSession, "clusters").write(
+        labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")), "sizes")
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("keyword"), F.col("label").alias("cluster"), "size"))
 
 
-def url_walk_scores(log: DataFrame, damping: float = 0.85, iterations: int = 20,
+def url_walk_scores(log: DataFrame, damping: float = 0.85, max_iterations: int = 1000,
                     tolerance: float = 1e-4) -> DataFrame:
     """Random-walk importance of keywords and urls on the click graph.
 
@@ -41,7 +44,7 @@ def url_walk_scores(log: DataFrame, damping: float = 0.85, iterations: int = 20,
     edges = click_edges(log)
     scores = weighted_random_walk(edges.select(F.col("keyword").alias("left"), F.col("url").alias("right"),
                                                F.col("clicks").alias("weight")),
-                                  damping=damping, iterations=iterations, tolerance=tolerance)
+                                  damping=damping, max_iterations=max_iterations, tolerance=tolerance)
     kind = F.when(F.col("side") == F.lit("left"), F.lit("keyword")).otherwise(F.lit("url"))
     clicks = (edges.groupBy(F.col("keyword").alias("node")).agg(F.sum("clicks").alias("clicks"))
               .select("node", F.lit("keyword").alias("kind"), "clicks")

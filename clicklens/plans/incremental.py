@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from clicklens.schema import TYPED_LINES_SCHEMA
 from clicklens.sources.raw_log import staged_for_write
-from clicklens.sources.store import path_exists
+from clicklens.sources.store import complete_batches, path_exists
 
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("lines", T.LongType()),
@@ -36,10 +36,12 @@ _STAGED_SCHEMA = T.StructType(TYPED_LINES_SCHEMA.fields + [
 
 
 def read_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """The files ingested so far; a manifest that a stopped run left unfinished doesn't count."""
     path = f"{target}/manifest"
-    if not path_exists(spark, path):
+    folders = complete_batches(spark, path)
+    if not folders:
         return spark.createDataFrame([], _MANIFEST_SCHEMA)
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
+    return spark.read.schema(_MANIFEST_SCHEMA).option("basePath", path).parquet(*folders)
 
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, target: str) -> int | None:

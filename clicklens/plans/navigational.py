@@ -30,7 +30,7 @@ SELECT *, lower(keyword) AS text,
        CAST(lower(keyword) RLIKE '[a-z0-9-]+\\\\.[a-z]{2,}' AS DOUBLE) AS has_domain,
        CAST(instr(keyword, ' ') > 0 AS DOUBLE) AS has_space,
        CAST(keyword RLIKE '^[\\\\x00-\\\\x7F]*$' AS DOUBLE) AS is_ascii,
-       LEAST(length(keyword), 40) / 40.0 AS length_scaled
+       log2(1 + length(keyword)) / 16 AS length_scaled
 FROM __THIS__
 """
 

@@ -121,3 +121,14 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 def order_type(df: DataFrame, order: Column) -> T.DataType:
     return df.select(order.alias("_o")).schema["_o"].dataType
+
+
+def complete_batches(spark: SparkSession, path: str) -> list[str]:
+    """The ``batch=<number>`` folders below ``path`` that a write has finished."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("batch=")]
+    return [folder.toString() for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))]

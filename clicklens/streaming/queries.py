@@ -25,29 +25,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.functions.predicates import is_ranked, keyword_is, looks_like_url, non_empty, rank_at_most
-from clicklens.functions.text import click_timestamp, null_as_empty
+from clicklens.functions.text import access_day, click_timestamp, null_as_empty
 from clicklens.plans.saved import load_positions
 from clicklens.schema import DEFAULT_TERM, SEARCH_LOG_SCHEMA, TYPED_LINES_SCHEMA
 from clicklens.sources.raw_log import staged_for_write
 from clicklens.streaming import sinks
 
-# How far apart by arrival time two copies of a row may reach the store; the
-# de-duplication state for a row is kept this long.  A day of margin is added
-# to the three days the log store allows.
-DEFAULT_LATENESS = "4 days"
-
-
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_file_age: str = "36500d") -> DataFrame:
     """Parquet files arriving in ``folder`` (those matching ``glob``) as a stream.
 
     Spark's file source ignores a new file whose modification time is older
-    than the newest file seen by more than ``max_file_age`` (7 days unless
-    set); raise it when old files may be copied into the folder late.
+    than the newest file seen by more than ``max_file_age``; at a hundred years
+    none is, so old files copied in late count.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_file_age is not None:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -88,21 +80,30 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
 
 # ------------------------------------------------------------ de-duplication
 
-def start_dedup(log: DataFrame, out: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True,
+DEDUP_SCHEMA = T.StructType(SEARCH_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
+
+
+def start_dedup(log: DataFrame, out: str, available_now: bool = True,
                 processing_time: str | None = None) -> StreamingQuery:
     """Drop repeated rows (all columns equal, NULL equal to NULL) from a streaming log.
 
-    Repeats carry the same arrival time, which is part of the key, so a key's
-    state is dropped once the arrival-time watermark has passed it.
+    Equal rows have equal arrival times.  So rows are written by arrival day, and
+    a batch is compared with what earlier batches wrote for the days it touches,
+    however late it comes.
     """
-    deduped = (log.withWatermark("received_at", lateness)
-               .dropDuplicates(list(SEARCH_LOG_SCHEMA.names)))
-    return _start(deduped.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/rows")),
-                  out, available_now, processing_time)
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        new = df.withColumn("day", F.to_date("received_at"))
+        days = [row.day for row in new.select("day").distinct().collect()]
+        touched = F.col("day").isin([day for day in days if day is not None]) | (F.lit(None in days) & F.col("day").isNull())
+        old = (sinks.read_batches(spark, f"{out}/rows", DEDUP_SCHEMA)
+               .where((F.col("batch") < batch_id) & touched).select(new.columns))
+        new.subtract(old).write.mode("overwrite").partitionBy("day").parquet(f"{out}/rows/batch={batch_id}")
+    return _start(log.writeStream.foreachBatch(write), out, available_now, processing_time)
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.append_log(spark, f"{out}/rows", SEARCH_LOG_SCHEMA)
+    return sinks.append_log(spark, f"{out}/rows", DEDUP_SCHEMA).drop("day")
 
 
 # ------------------------------------------------------------ report counters
@@ -168,8 +169,7 @@ def start_distinct_users_daily(log: DataFrame, out: str, available_now: bool = T
                                processing_time: str | None = None) -> StreamingQuery:
     """Rows per (click day, user) of each batch, from which exact distinct users per day follow."""
     def counts(df: DataFrame) -> DataFrame:
-        rows = (df.where(non_empty("uid") & click_timestamp("access_time").isNotNull())
-                .select(F.substring("access_time", 1, 8).alias("day"), "uid"))
+        rows = df.where(non_empty("uid")).select(access_day("access_time").alias("day"), "uid").where("day IS NOT NULL")
         return rows.groupBy("day", "uid").agg(F.count(F.lit(1)).alias("n"))
     return _start(log.writeStream.foreachBatch(sinks.batch_writer(f"{out}/deltas", counts)),
                   out, available_now, processing_time)
@@ -270,6 +270,5 @@ DISTINCT_USERS_DAILY_SQL = """
 SELECT substr(access_time, 1, 8) AS day, count(DISTINCT uid) AS users, count(*) AS rows
 FROM search_log
 WHERE regexp_full_match(access_time, '[0-9]{14}') AND uid <> ''
-  AND try_strptime(access_time, '%Y%m%d%H%M%S') IS NOT NULL
 GROUP BY 1
 """

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.sources.store import path_exists
+from clicklens.sources.store import complete_batches
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -46,11 +46,12 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of all written batches, with the batch id in column ``batch``."""
+    """All rows of all completely written batches, with the batch id in column ``batch``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not path_exists(spark, path):
+    folders = complete_batches(spark, path)
+    if not folders:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
 def append_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from data_folder import data_root
 
 
 @pytest.fixture(scope="session")

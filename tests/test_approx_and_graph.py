@@ -16,7 +16,7 @@ from clicklens.operators.graph import connected_components, weighted_random_walk
 from clicklens.operators.sketches import heavy_hitters
 from clicklens.plans import approx, graphs
 from clicklens.schema import CLICK_SCHEMA
-from conftest import data_root
+from data_folder import data_root
 
 SF = "sf0.01"
 
@@ -142,7 +142,7 @@ def test_random_walk_matches_power_iteration(spark):
     edges = [("a", "x", 3.0), ("a", "y", 1.0), ("b", "y", 2.0), ("c", "y", 1.0), ("c", "z", 5.0)]
     got = {(r.side, r.node): r.score for r in weighted_random_walk(
         spark.createDataFrame(edges, "left string, right string, weight double"),
-        iterations=200, tolerance=1e-12).collect()}
+        max_iterations=200, tolerance=1e-12).collect()}
     names = sorted({("left", a) for a, _, _ in edges} | {("right", b) for _, b, _ in edges})
     index = {n: i for i, n in enumerate(names)}
     m = np.zeros((len(names), len(names)))
@@ -161,7 +161,7 @@ def test_random_walk_matches_power_iteration(spark):
 def test_url_walk_scores_shape(spark):
     rows = [("t", "u", "kw1", 1, 1, "url1"), ("t", "u", "kw1", 1, 1, "url2"), ("t", "v", "kw2", 1, 1, "url2"),
             ("t", "v", "", 1, 1, "url3"), ("t", "v", None, 1, 1, None)]
-    out = graphs.url_walk_scores(spark.createDataFrame(rows, CLICK_SCHEMA), iterations=100, tolerance=1e-10)
+    out = graphs.url_walk_scores(spark.createDataFrame(rows, CLICK_SCHEMA), max_iterations=100, tolerance=1e-10)
     got = {(r.kind, r.node): (r.score, r.clicks) for r in out.collect()}
     assert set(got) == {("keyword", "kw1"), ("keyword", "kw2"), ("url", "url1"), ("url", "url2")}
     assert got[("url", "url2")][0] > got[("url", "url1")][0]

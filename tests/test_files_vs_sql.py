@@ -9,7 +9,7 @@ import pytest
 from clicklens import jobs
 from clicklens.plans import analytics, saved, suite
 from clicklens.sources import raw_log
-from conftest import data_root
+from data_folder import data_root
 from oracle import assert_same
 
 CASES = {

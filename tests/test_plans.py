@@ -10,7 +10,7 @@ import re
 import pytest
 
 from clicklens.plans import analytics, approx, reports, suite
-from conftest import data_root
+from data_folder import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")

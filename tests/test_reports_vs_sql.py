@@ -55,6 +55,6 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, folder):
     import os
-    from conftest import data_root
+    from data_folder import data_root
     data_dir = os.path.join(data_root(), folder)
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, CASES[name])

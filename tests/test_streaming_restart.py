@@ -16,7 +16,7 @@ from clicklens.plans.analytics import dedup_rows
 from clicklens.schema import LOG_LINES_SCHEMA, REPORT_LINES_SCHEMA, SEARCH_LOG_SCHEMA
 from clicklens.sources import raw_log
 from clicklens.streaming import queries as Q
-from conftest import data_root
+from data_folder import data_root
 
 FOLDER = "odd"
 

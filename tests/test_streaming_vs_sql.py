@@ -10,7 +10,7 @@ from clicklens import jobs
 from clicklens.plans import analytics, reports, saved
 from clicklens.sources import raw_log
 from clicklens.streaming import queries as streams
-from conftest import data_root
+from data_folder import data_root
 from oracle import assert_same
 
 CASES = {
