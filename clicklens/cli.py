@@ -12,6 +12,12 @@ Examples::
     # the legacy semantics, for comparison with earlier saved output
     python -m clicklens suite --log /data/search_log.parquet --out /data/compat-run --compat
 
+    # load the report files of all saved runs, /output/<source>/<date>/<report>/part-*, into a store by source
+    python -m clicklens load --runs /output --store /data/saved-store
+
+    # one report over a folder of tables
+    python -m clicklens report distinct_users --data /data --out /data/distinct-users
+
 Spark settings come from the usual ``spark-submit`` options or
 ``--conf key=value``; the master defaults to whatever the environment sets.
 """
@@ -23,8 +29,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from clicklens.plans import suite
-from clicklens.schema import DEFAULT_TERM, SEARCH_LOG_SCHEMA
+from clicklens import jobs
+from clicklens.plans import saved, suite
+from clicklens.schema import DEFAULT_TERM, REPORTS, SEARCH_LOG_SCHEMA
+from clicklens.sources.raw_log import with_split_starts
+from clicklens.sources.tables import read_lines
 
 
 def _params(args: argparse.Namespace) -> suite.SuiteParams:
@@ -44,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicklens", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
+    def settings(p: argparse.ArgumentParser) -> None:
+        p.add_argument("--conf", action="append", help="Spark setting key=value (repeatable)")
+
     def common(p: argparse.ArgumentParser) -> None:
         p.add_argument("--out", required=True, help="new folder for this run's outputs")
         p.add_argument("--store", help="keyed results store to upsert into (versioned folder)")
@@ -53,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--marker", default="www", help="substring marking URL-like keywords")
         p.add_argument("--term", default=DEFAULT_TERM, help="keyword of the repeat-searcher report")
         p.add_argument("--term-more-than", type=int, default=3, help="repeat searchers: more rows than this")
-        p.add_argument("--conf", action="append", help="Spark setting key=value (repeatable)")
+        settings(p)
         p.add_argument("--show", action="store_true", help="print the result rows")
 
     p_suite = sub.add_parser("suite", help="ten reports over a typed click log")
@@ -65,12 +77,29 @@ def build_parser() -> argparse.ArgumentParser:
     p_raw.add_argument("--text", required=True, nargs="+", help="log text files or folders")
     p_raw.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     common(p_raw)
+
+    p_load = sub.add_parser("load", help="load saved report files into a results store")
+    p_load.add_argument("--runs", required=True, help="folder of saved runs, <source>/<date>/<report>/part-*")
+    p_load.add_argument("--store", required=True, help="results store by source (versioned folder)")
+    settings(p_load)
+
+    p_report = sub.add_parser("report", help="one report over a folder of Parquet tables")
+    p_report.add_argument("name", choices=[r.name for r in REPORTS])
+    p_report.add_argument("--data", required=True, help="folder holding search_log.parquet and log_lines.parquet")
+    p_report.add_argument("--out", required=True, help="new folder for the result (Parquet)")
+    settings(p_report)
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = _session(args)
+    if args.command == "load":
+        saved.load_saved_runs(spark, args.runs, args.store)
+        return 0
+    if args.command == "report":
+        getattr(jobs, args.name)(spark, args.data).write.parquet(args.out)
+        return 0
     if args.command == "suite":
         log = spark.read.schema(SEARCH_LOG_SCHEMA).parquet(*args.log)
         if args.compat:
@@ -78,10 +107,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result = suite.report_suite(spark, log, args.out, args.store, _params(args))
     else:
-        from clicklens.sources.raw_log import with_line_ids
-        from clicklens.sources.tables import read_lines
-
-        lines = with_line_ids(read_lines(spark, args.text))
+        lines = with_split_starts(read_lines(spark, args.text))
         result = suite.click_log_reports(spark, lines, args.out, args.store, _params(args), args.on_error)
     if args.show:
         result.orderBy("report", "row_key").show(200, truncate=False)

@@ -383,18 +383,21 @@ def url_walk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ navigational queries
 
+def _saved_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Train on the judgments and save the model; returns it as loaded from its files."""
+    path = work_path(spark, "navigational_classifier")
+    navigational.train(read_table(spark, data_dir, "query_judgments"), path)
+    return PipelineModel.load(path)
+
+
 def navigational_query_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the judgments, save the model, and score every distinct log keyword."""
-    model_path = f"{work_path(spark, 'navigational_query_classifier')}/model"
-    model = navigational.train(read_table(spark, data_dir, "query_judgments"), model_path)
-    return navigational.classify_log_keywords(_log(spark, data_dir), PipelineModel.load(model_path)
-                                              if model is None else model)
+    return navigational.classify_log_keywords(_log(spark, data_dir), _saved_classifier(spark, data_dir))
 
 
 def learned_navigational_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of ranked clicks on queries the trained classifier calls navigational."""
-    model = navigational.train(read_table(spark, data_dir, "query_judgments"))
-    return navigational.learned_navigational_share(_log(spark, data_dir), model)
+    return navigational.learned_navigational_share(_log(spark, data_dir), _saved_classifier(spark, data_dir))
 
 
 # ------------------------------------------------------------ incremental and streaming jobs

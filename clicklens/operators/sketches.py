@@ -1,61 +1,23 @@
-"""Bounded-memory summaries for approximate answers.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
-per partition.  Each Arrow batch is counted exactly and merged into the
-partition's summary; when the summary exceeds ``capacity`` counters, the
-(capacity+1)-th largest count is subtracted from all and non-positive ones are
-dropped.  Summaries merged this way are again Misra-Gries summaries, so every
-estimate is a lower bound within N / (capacity + 1) of the true count, where N
-is the number of rows summarised.  Per-task memory is the summary plus one
-batch, whatever the data size or skew, and only ``capacity`` rows per
-partition are shuffled.
-"""
+"""Bounded-memory summaries for approximate answers."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# The per-task code below needs only pandas; shipping it by value lets tasks run
-# on executors where this package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(summary: pd.Series, capacity: int) -> pd.Series:
-    if len(summary) <= capacity:
-        return summary
-    threshold = summary.nlargest(capacity + 1).iloc[-1]
-    summary = summary - threshold
-    return summary[summary > 0]
-
-
-def _summarise_partition(key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts(dropna=True)
-            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({key: summary.index.astype(object), "count": summary.values.astype("int64")})
-    return run
 
 
-def heavy_hitters(df: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Lower-bound counts of the frequent values of ``key`` (at most ``capacity`` rows).
+def heavy_hitters(df: DataFrame, key: str, k: int, error: float) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` with estimated counts: (``key``, ``count``).
 
-    Each estimate is within N / (capacity + 1) of the true count; a value whose
-    true count exceeds that bound is always present.
+    Each estimate is within ``error`` x N of the true count, N being the number
+    of rows.  The frequent-items sketch behind it errs by at most 3.5 over the
+    size of its table, which has room for a third more than the tracked items.
     """
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType())])
-    partial = df.select(key).mapInPandas(_summarise_partition(key, capacity), schema)
-    merged = partial.groupBy(key).agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.col("count").desc(), F.col(key).asc()).limit(capacity)
+    tracked = max(k, math.ceil(3.5 / error))
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF(key, "count")
 
 
 def approx_distinct(col: str, relative_error: float = 0.01) -> F.Column:

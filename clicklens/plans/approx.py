@@ -2,14 +2,12 @@
 
 These trade exactness for bounded memory and less shuffling on very large
 logs: HyperLogLog++ for distinct users (sketches merge instead of shuffling
-every user), a Misra-Gries summary for the top keywords, Greenwald-Khanna
+every user), a frequent-items sketch for the top keywords, Greenwald-Khanna
 quantiles for user activity, and Bernoulli row sampling for click shares.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +38,10 @@ def approx_distinct_users_daily(log: DataFrame, relative_error: float = DISTINCT
 def approx_top_keywords(log: DataFrame, k: int = 50, error: float = 0.001) -> DataFrame:
     """The k keywords with the highest estimated counts, each estimate within ``error`` x N.
 
-    The summary keeps ceil(1 / error) counters per partition, so an estimate is
-    at most N / (1/error + 1) < error x N below the true count.
+    N is the number of rows with a keyword.
     """
-    capacity = math.ceil(1.0 / error)
-    keywords = log.where(non_empty("keyword")).select("keyword")
-    summary = heavy_hitters(keywords, "keyword", capacity)
-    return (summary.orderBy(F.col("count").desc(), F.col("keyword").asc()).limit(k)
-            .select("keyword", F.col("count").cast("double").alias("n_estimate")))
+    top = heavy_hitters(log.where(non_empty("keyword")), "keyword", k, error)
+    return top.select("keyword", F.col("count").cast("double").alias("n_estimate"))
 
 
 def approx_user_activity_quantiles(log: DataFrame, probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -63,13 +57,15 @@ def approx_user_activity_quantiles(log: DataFrame, probabilities: tuple[float, .
 
 def sampled_click_counters(log: DataFrame, fraction: float = 0.01, seed: int = 17,
                            max_rank: int = 10) -> DataFrame:
-    """Top-rank click share estimated from a Bernoulli sample of rows.
+    """Top-rank click share estimated from a random sample of rows.
 
-    Each row enters the sample independently with probability ``fraction``;
-    the same seed over the same input files gives the same sample.
+    A row enters the sample with probability ``fraction``, by a hash of the seed
+    and the row's place in its Parquet file.  So the same seed over the same
+    files gives the same sample, however Spark splits them; ``log`` must come
+    straight from Parquet.
     """
-    sample = log.select("rank").sample(withReplacement=False, fraction=fraction, seed=seed)
-    ranked = sample.where(is_ranked("rank"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    ranked = log.where((draw < F.lit(fraction * (1 << 32))) & is_ranked("rank"))
     return ranked.agg(
         F.count(F.lit(1)).alias("sampled_ranked"),
         F.try_divide(F.count_if(rank_at_most("rank", max_rank)).cast("double"),

@@ -9,15 +9,15 @@ so their cost grows with the number of saved lines only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import first_field, null_as_empty
 from clicklens.operators.counting import count_by
 from clicklens.operators.joins import ratio_of
 from clicklens.schema import REPORTS
-from clicklens.sources.report_files import parse_report_lines, path_part, report_dir_order
-from clicklens.sources.store import to_keyed_rows
+from clicklens.sources.report_files import parse_report_lines, path_part, read_report_files, report_dir_order
+from clicklens.sources.store import read_latest, to_keyed_rows, write_version
 
 RUN = ("source", "run_date")
 
@@ -204,6 +204,19 @@ def results_load(lines: DataFrame, cells: DataFrame) -> DataFrame:
     return won.select("source", "row_key", "_w.raw", "_w.from_run")
 
 
+def load_saved_runs(spark: SparkSession, root: str, store: str) -> str:
+    """Load the report files of all saved runs below ``root`` into a store of (source, row_key) cells.
+
+    Writes a new version of the store and returns its path.
+    """
+    cells = read_latest(spark, store)
+    if cells is None:
+        cells = spark.createDataFrame([], "source string, row_key string, raw string")
+    elif "source" not in cells.columns:
+        raise ValueError(f"{store} holds the results of one report suite, not cells by source")
+    return write_version(results_load(read_report_files(spark, root), cells), store)
+
+
 _LOAD_ORDER_SQL = """
 SELECT split_part(path, '/', 3) AS source, split_part(path, '/', 4) AS run_date,
        CASE split_part(path, '/', 5) WHEN '2_QueryTotalNumber' THEN 1 WHEN '2_NotNullQueryTotalNumber' THEN 2

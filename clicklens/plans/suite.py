@@ -30,6 +30,7 @@ from clicklens.functions.text import access_day, null_as_empty
 from clicklens.plans import reports as R
 from clicklens.schema import DEFAULT_TERM, REPORTS, REPORTS_BY_NAME
 from clicklens.sources import store as S
+from clicklens.sources.raw_log import ingest, read_clicks, read_quarantine
 from clicklens.sources.report_files import union_reports, writable_labels
 
 RESULT_COLUMNS = ("report", "row_key", "value")
@@ -144,23 +145,19 @@ def with_report_lines(results: DataFrame) -> DataFrame:
     return results.withColumn("raw", raw)
 
 
-def write_text_reports(results: DataFrame, out_dir: str) -> str:
-    """Write every report's lines into its own folder ``report_dir=<folder>``.
+def write_text_reports(results: DataFrame, out_dir: str) -> None:
+    """Write every report's lines into its own folder below ``out_dir``, such as ``4_IndependentUID``.
 
-    One write job for all reports: rows are grouped by report so each report
-    is one file, top keywords highest first and other lines in label order.
-    Lines whose label cannot round-trip through text are skipped.
+    Top keywords come highest first and other lines in label order, over as
+    many files as a report's size needs.  A report without lines gets an empty
+    folder.  Lines whose label cannot round-trip through text are skipped.
     """
-    dirs = F.create_map(*[x for r in REPORTS for x in (F.lit(r.name), F.lit(r.directory))])
-    rows = results.where(F.col("raw").isNotNull() & writable_labels("row_key")).select(
-        dirs[F.col("report")].alias("report_dir"), "report", "row_key", "value", "raw")
-    top_first = F.when(F.col("report") == F.lit("top_keywords"), -F.col("value"))
-    ordered = (rows.repartition("report_dir")
-               .sortWithinPartitions("report_dir", top_first, "row_key"))
-    path = f"{out_dir}/reports"
-    ordered.select(F.col("raw").alias("value"), "report_dir").write.mode("errorifexists") \
-        .option("lineSep", "\n").partitionBy("report_dir").text(path)
-    return path
+    rows = results.where(F.col("raw").isNotNull() & writable_labels("row_key"))
+    for report in REPORTS:
+        first = [F.col("value").desc()] if report.name == "top_keywords" else []
+        (rows.where(F.col("report") == F.lit(report.name)).orderBy(*first, "row_key")
+         .select(F.col("raw").alias("value"))
+         .write.mode("errorifexists").option("lineSep", "\n").text(f"{out_dir}/{report.directory}"))
 
 
 def load_results(spark: SparkSession, results: DataFrame, store: str) -> str:
@@ -205,11 +202,9 @@ def click_log_reports(spark: SparkSession, lines: DataFrame, out_dir: str, store
     line (good or bad) of that written table, the other reports use the good
     lines only.
     """
-    from clicklens.sources.raw_log import ingest, read_clicks
-
     written = ingest(lines, f"{out_dir}/ingest", on_error=on_error)
     clicks = read_clicks(spark, written["clicks"])
-    all_lines = spark.read.parquet(f"{out_dir}/ingest/lines")
+    all_lines = clicks.select("file_name").unionAll(read_quarantine(spark, written["quarantine"]).select("file_name"))
     results = compute_reports(clicks, params)
     total = all_lines.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("total_records").alias("report"),

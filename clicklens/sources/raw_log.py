@@ -13,10 +13,11 @@ regex check, cast), so it runs inside generated code on every executor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import field, parse_int, split_fields
+from clicklens.sources.store import file_system, path_exists
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_RANK = "bad_rank"
@@ -29,33 +30,48 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     """Give text-file lines the (file_name, byte_offset) identity of a log table.
 
     ``byte_offset`` is the UTF-8 offset of the line within its file: the
-    lengths (plus one LF each) of the lines before it.  Every line is read by
-    exactly one input split, and within a split lines come in file order, so
-    the offset is the split's base (the summed lengths of the file's earlier
-    splits) plus a running sum inside the split.  The running sum is a window
-    per split, whose size the input split size bounds, and the bases come from
-    a window over one row per split, so a very large file is still numbered by
-    many tasks.  Assumes LF line ends, as the logs are written.
+    lengths (plus one LF each) of the lines before it.  Assumes LF line ends,
+    as the logs are written.
     """
-    from pyspark.sql import Window
+    return with_position(lines, F.octet_length("value") + F.lit(1), "byte_offset")
 
+
+def with_position(lines: DataFrame, step: Column, name: str) -> DataFrame:
+    """(file_name, ``name``, value), where ``name`` sums ``step`` over the lines before each one in its file.
+
+    Every line is read by exactly one input split, and within a split lines
+    come in file order, so the position is the split's base (the sum of the
+    file's earlier splits) plus a running sum inside the split.  The running
+    sum is a window per split, whose size the input split size bounds, and the
+    bases come from a window over one row per split, so a very large file is
+    still numbered by many tasks.
+    """
     rows = lines.select(
         F.input_file_name().alias("file_name"),
         F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         "value",
-        (F.octet_length("value") + F.lit(1)).alias("_len"))
+        step.alias("_step"))
     in_split = (Window.partitionBy("file_name", "_split").orderBy("_pos")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    within = rows.withColumn("_within", F.coalesce(F.sum("_len").over(in_split), F.lit(0)))
-    split_sizes = rows.groupBy("file_name", "_split").agg(F.sum("_len").alias("_size"))
+    within = rows.withColumn("_within", F.coalesce(F.sum("_step").over(in_split), F.lit(0)))
+    split_sizes = rows.groupBy("file_name", "_split").agg(F.sum("_step").alias("_size"))
     before = (Window.partitionBy("file_name").orderBy("_split")
               .rowsBetween(Window.unboundedPreceding, -1))
     bases = split_sizes.select("file_name", "_split",
                                F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
     numbered = within.join(bases, ["file_name", "_split"])
-    return numbered.select("file_name", (F.col("_base") + F.col("_within")).cast("bigint").alias("byte_offset"),
-                           "value")
+    return numbered.select("file_name", (F.col("_base") + F.col("_within")).cast("bigint").alias(name), "value")
+
+
+def with_split_starts(lines: DataFrame) -> DataFrame:
+    """Give text-file lines their file and, as ``byte_offset``, the start of the input split that holds them.
+
+    Enough to find a bad line again, and read in the same pass as the text;
+    ``with_line_ids`` needs a shuffle for each line's own offset.
+    """
+    return lines.select(F.input_file_name().alias("file_name"),
+                        F.input_file_block_start().cast("bigint").alias("byte_offset"), "value")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -150,10 +166,18 @@ def ingest(lines: DataFrame, out_dir: str, on_error: str = "quarantine") -> dict
     ``status``, so the raw text is read and parsed once.  ``on_error`` is
     ``"quarantine"`` (keep bad lines aside), or ``"fail"`` (abort on the first
     bad line; nothing is published).  Returns the paths of the two tables.
-    Writing into an existing folder is refused.
+    Writing into an existing folder is refused; a failed run removes the
+    folder that it began, so it can be tried again.
     """
     staged = staged_for_write(lines, on_error)
-    staged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/lines")
+    fs, folder = file_system(lines.sparkSession, f"{out_dir}/lines")
+    is_new = not fs.exists(folder)
+    try:
+        staged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/lines")
+    except Exception:
+        if is_new:
+            fs.delete(folder, True)
+        raise
     return {"clicks": f"{out_dir}/lines/status=good", "quarantine": f"{out_dir}/lines/status=bad"}
 
 
@@ -176,8 +200,6 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table; a partition that received no rows reads as empty."""
-    from clicklens.sources.store import path_exists
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import after_first_tab, as_col, first_field, parse_decimal
+from clicklens.sources.raw_log import with_position
 
 REPORT_LINE_COLUMNS = ("path", "line_no", "source", "run_date", "report_dir", "label", "value")
 
@@ -62,6 +63,19 @@ def read_report(spark: SparkSession, paths: str | Sequence[str], value_type: str
                         parse_decimal(after_first_tab("value")).cast(value_type).alias("value"))
 
 
+def read_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the saved runs below ``root``: (path, line_no, value).
+
+    Runs lie in ``<root>/<source>/<run_date>/<report_dir>/part-*``, as the report
+    suite writes them when its output folder is ``<root>/<source>/<run_date>``.
+    ``path`` is ``/output/<source>/...`` wherever ``root`` is.
+    """
+    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*/[0-9]*_*/part-*")
+    end = F.array_join(F.slice(F.split("file_name", "/"), -4, 4), "/")
+    return with_position(text, F.lit(1), "line_no").select(
+        F.concat(F.lit("/output/"), end).alias("path"), F.col("line_no").cast("int").alias("line_no"), "value")
+
+
 def writable_labels(label: str | Column) -> Column:
     """Labels that survive a text round trip: no tab, LF or CR inside."""
     return ~F.coalesce(as_col(label), F.lit("")).rlike("[\t\n\r]")

@@ -25,20 +25,21 @@ from clicklens.functions.text import first_field
 _VERSION = re.compile(r"^v(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
     """Version numbers of the store whose write completed, ascending."""
-    fs, jpath = _fs(spark, store)
+    fs, jpath = file_system(spark, store)
     if not fs.exists(jpath):
         return []
     found = []
@@ -72,7 +73,7 @@ def write_version(df: DataFrame, store: str) -> str:
     an interrupted write is never reused and never shadows a complete one.
     """
     spark = df.sparkSession
-    fs, jpath = _fs(spark, store)
+    fs, jpath = file_system(spark, store)
     numbers = [-1]
     if fs.exists(jpath):
         for status in fs.listStatus(jpath):

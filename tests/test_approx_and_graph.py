@@ -31,14 +31,12 @@ def test_heavy_hitters_bound_on_skewed_data(spark):
     values = ["hot"] * 3000 + [f"w{rnd.randint(0, 400)}" for _ in range(6000)] + [f"u{i}" for i in range(3000)]
     rnd.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(6)
-    capacity = 50
-    est = {r.k: r["count"] for r in heavy_hitters(df, "k", capacity).collect()}
+    error = 0.02
+    est = {r.k: r["count"] for r in heavy_hitters(df, "k", 50, error).collect()}
     true = collections.Counter(values)
-    bound = len(values) / (capacity + 1)
-    for key, n in true.items():
-        assert est.get(key, 0) <= n
-        assert n - est.get(key, 0) <= bound
-    assert "hot" in est
+    for key, n in est.items():
+        assert abs(true[key] - n) <= error * len(values)
+    assert max(est, key=est.get) == "hot"
 
 
 def test_approx_top_keywords_bounds(log):
@@ -88,6 +86,10 @@ def test_sampled_share_bound_and_reproducible(log):
     first = approx.sampled_click_counters(log, fraction=0.2, seed=3).first()
     again = approx.sampled_click_counters(log, fraction=0.2, seed=3).first()
     assert tuple(first) == tuple(again)
+    split = log.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    log.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    assert tuple(approx.sampled_click_counters(log, fraction=0.2, seed=3).first()) == tuple(first)
+    log.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", split)
     fr = 0.2 * total
     assert abs(first.share_estimate - p) <= 4 * math.sqrt(p * (1 - p) / fr) + 2 / fr
 

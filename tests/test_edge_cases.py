@@ -75,11 +75,20 @@ def test_ingest_fail_mode_raises(spark, tmp_path):
     lines = lines_df(spark, ["t\tu\tk\t1\t1\turl", "t\tu"])
     with pytest.raises(Exception):
         raw_log.ingest(lines, str(tmp_path / "out"), on_error="fail")
-    written = raw_log.ingest(lines, str(tmp_path / "ok"))
+    written = raw_log.ingest(lines, str(tmp_path / "out"))  # the failed run doesn't block its folder
+    with pytest.raises(AnalysisException):
+        raw_log.ingest(lines, str(tmp_path / "out"))
     assert raw_log.read_clicks(spark, written["clicks"]).count() == 1
     assert raw_log.read_quarantine(spark, written["quarantine"]).count() == 1
 
 
+def test_reports_of_a_log_of_blank_lines(spark, tmp_path):
+    results = suite.click_log_reports(spark, lines_df(spark, ["", ""]), str(tmp_path / "run"))
+    values = {r.report: r.value for r in results.collect()}
+    assert values["total_records"] == 0.0 and values["distinct_users"] == 0.0
+    assert values["heavy_user_share"] is None and "top_keywords" not in values
+
+
 def test_record_key_collision(spark):
     rows = [("t", "a_b", "c", 1, 1, "x"), ("t", "a", "b_c", 1, 1, "x")]
     log = spark.createDataFrame(rows, CLICK_SCHEMA)
@@ -161,9 +170,9 @@ def test_saved_report_text_written_per_report(spark):
     log = spark.createDataFrame([("t", "u", "www.k", 1, 1, "x")] * 4, CLICK_SCHEMA)
     out = tempfile.mkdtemp(prefix="suite-")
     suite.report_suite(spark, log, out + "/run", store=out + "/store")
-    folders = sorted(os.listdir(out + "/run/reports"))
-    assert "report_dir=4_IndependentUID" in folders and "report_dir=10_QuerySearch" not in folders
-    text = spark.read.text(out + "/run/reports/report_dir=8_RatioOfClickTimesInTen").collect()
+    assert [r.value for r in spark.read.text(out + "/run/4_IndependentUID").collect()] == ["independentUID\t1"]
+    assert spark.read.text(out + "/run/10_QuerySearch").count() == 0
+    text = spark.read.text(out + "/run/8_RatioOfClickTimesInTen").collect()
     assert [r.value for r in text] == ["numberOfRankTen\t1.0"]
 
 

@@ -79,7 +79,6 @@ def test_suite_reads_each_needed_table_shape_without_python(log):
     assert scans(plan) == 4
 
 
-def test_sketch_is_the_only_python_step(log):
+def test_sketches_have_no_python_step(log):
     plan = plan_of(approx.approx_top_keywords(log))
-    assert "MapInPandas" in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "approx_top_k" in plan and not any(node in plan for node in PYTHON_NODES)
