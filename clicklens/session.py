@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,25 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/clicklens/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While this is open, every query removes its shuffle files from the executors' disks as it ends.
+
+    For queries that write their result, which nobody runs again.  Otherwise the
+    files stay until the JVM collects garbage, and a job of many steps piles them up.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 class ScratchTables:
     """Intermediate tables of one iterative job, written under the checkpoint folder.
 
@@ -94,7 +115,8 @@ class ScratchTables:
         if metrics:
             observation = Observation(f"{name}-{self._count}")
             df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
-        df.write.mode("errorifexists").parquet(path)
+        with freeing_shuffles(self.spark):
+            df.write.mode("errorifexists").parquet(path)
         self._written.add(path)
         table = self.spark.read.parquet(path)
         if observation is None:
