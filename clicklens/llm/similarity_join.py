@@ -135,11 +135,15 @@ def may_overlap(a: str, b: str, rule: Similarity) -> Column:
 
 
 def shared_posts(groups: DataFrame) -> DataFrame:
-    """A row for each group and prefix shingle that another group has too: ``shingle``, its place ``at``, the
-    group, and its ``reach``: how many such shingles it has.  The text that others were copied from has most."""
+    """A row for each group and prefix shingle that another group has too: ``group_id``, ``shingle``, its place ``at``."""
     posts = groups.select("group_id", F.posexplode("prefix").alias("at", "shingle"))
     shared = posts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    posts = posts.join(shared, "shingle")
+    return posts.join(shared, "shingle")
+
+
+def with_reach(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``posts`` with the columns of their group and its ``reach``: how many shared shingles it has.  The text
+    that others were copied from has most."""
     reach = posts.groupBy("group_id").agg(F.count("*").alias("reach"))
     return posts.join(groups.drop("prefix").join(reach, "group_id"), "group_id")
 
@@ -236,7 +240,11 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         found.where("size > 0").groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "low", "high", "prefix")))
         .withColumn("group_id", F.xxhash64("prefix", "size")), "classes")
-    posts, _ = scratch.write(shared_posts(as_groups(classes.withColumn("label", F.col("set_key")))), "posts")
+    groups, groups_path = scratch.write(as_groups(classes.withColumn("label", F.col("set_key"))), "groups")
+    shared, shared_path = scratch.write(shared_posts(groups), "shared")
+    posts, _ = scratch.write(with_reach(shared, groups), "posts")
+    scratch.drop(groups_path)
+    scratch.drop(shared_path)
     keys = classes.select("set_key", "doc_id")
 
     def check(pairs: DataFrame, name: str) -> DataFrame:
