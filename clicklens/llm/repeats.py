@@ -185,7 +185,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     copies = scanned.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     one_each = scanned.where(f"n_bytes >= {length}").dropDuplicates(["text_key"])
     posts = one_each.select("text_key", F.explode(F.arrays_zip("places", "buckets")).alias("x")).select("text_key", "x.*")
-    twice = posts.groupBy("buckets").agg(F.count("*").alias("n")).where("n > 1").select("buckets")
+    # Written first, so that Spark can split the join where one bucket has very many places.
+    twice, _ = scratch.write(
+        posts.groupBy("buckets").agg(F.count("*").alias("n")).where("n > 1").select("buckets"), "shared-buckets")
     places = (posts.join(twice, "buckets").groupBy("text_key")
               .agg(F.collect_list(F.expr(f"places - {BLOCK - 1}")).alias("places")))  # no longer than the text
     wanted = places.join(copies.select("text_key", "doc_id"), "text_key")
