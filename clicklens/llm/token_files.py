@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.corpus import id_and_text
 from clicklens.llm.tokens import encoder
-from clicklens.session import ScratchTables
+from clicklens.session import ScratchTables, freeing_shuffles
 
 #: Byte lengths of the four values that one control byte describes, lowest bits first.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -143,8 +143,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     blocks_schema = pa.schema([
         ("part", pa.int64()), ("block", pa.int64()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
         ("n_tokens", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())])
-    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks"))
+    blocks = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").mapInArrow(run, _BLOCKS)
+    with freeing_shuffles(spark):
+        blocks.write.parquet(f"{path}/blocks")
     scratch.drop(where)
 
 

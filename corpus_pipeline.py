@@ -18,7 +18,7 @@ from clicklens.llm.packing import pack_documents
 from clicklens.llm.quality import keep_good_documents
 from clicklens.llm.secret_scan import without_secrets
 from clicklens.llm.similarity_join import keep_one_of_each
-from clicklens.session import work_path
+from clicklens.session import freeing_shuffles, work_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,6 +60,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     path = work_path(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, data_dir).write.parquet(f"{path}/stage-{number}")
+        result = stage(spark, docs, data_dir)
+        with freeing_shuffles(spark):
+            result.write.parquet(f"{path}/stage-{number}")
         docs = spark.read.parquet(f"{path}/stage-{number}")
     return docs
