@@ -1,10 +1,10 @@
 """Benchmark passages in training text, exact or edited.
 
-Three-word runs of the benchmark items seed the search; of each item only the
-rarer half counts, by the number of documents that hold them, as common phrases
-say little.  Where a document shares a seed with an item, a Smith-Waterman
-alignment of their words scores the passage around it, so changed, missing and
-added words only lower the score.
+All three-word runs of the benchmark items seed the search.  Where a document
+shares a seed with an item, a Smith-Waterman alignment of their words scores the
+passage around it, so changed, missing and added words only lower the score.
+Common phrases lead to many passages that hold too few of an item's words to
+reach the least score; those are not aligned.
 
 Items are taken in blocks of bounded size, which are sent to all tasks; the
 corpus is never shuffled.
@@ -62,11 +62,15 @@ class Items:
 
     def __init__(self, rows: list[tuple[int | None, str]]):
         self.ids = [item_id for item_id, _ in rows]
-        self.words = [word_hashes(lower_words(text)) for _, text in rows]
-        found = [shingle_hashes(text, SEED_WORDS) for _, text in rows]
-        self.seeds = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]))
-        self.of_item = [np.searchsorted(self.seeds, seeds) for seeds in found]
+        hashes = [word_hashes(lower_words(text)) for _, text in rows]
+        self.vocabulary = np.unique(np.concatenate(hashes))
+        self.words = [np.searchsorted(self.vocabulary, found) for found in hashes]
+        runs = [shingle_hashes(text, SEED_WORDS) for _, text in rows]
+        self.seeds = np.unique(np.concatenate(runs))
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, found in enumerate(runs):
+            for k, seed in enumerate(np.searchsorted(self.seeds, found).tolist()):
+                self.places[seed].append((item, k))
 
     def hits(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Places of seeds in a text, and which seeds they are."""
@@ -75,21 +79,22 @@ class Items:
         places = np.flatnonzero(self.seeds[at] == runs)
         return places, at[places]
 
-    def keep_rare(self, times: dict[int, int]) -> None:
-        for item, seeds in enumerate(self.of_item):
-            order = sorted(range(len(seeds)), key=lambda k: times.get(int(seeds[k]), 0))
-            for k in order[:(len(order) + 1) // 2]:
-                self.places[int(seeds[k])].append((item, k))
+    def numbered(self, text: str) -> np.ndarray:
+        """The text's words by their place in the vocabulary; those of no item have the place after the last."""
+        found = word_hashes(lower_words(text))
+        at = np.minimum(np.searchsorted(self.vocabulary, found), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == found, at, len(self.vocabulary))
 
     def matches(self, text: str, rule: Scoring) -> Iterator[tuple]:
         """(item id, score from 0 to 1, first and last word) of each item that the text holds."""
         diagonals: dict[int, set[int]] = defaultdict(set)
         for place, seed in zip(*(x.tolist() for x in self.hits(text))):
-            for item, k in self.places.get(seed, ()):
+            for item, k in self.places[seed]:
                 diagonals[item].add(place - k)
         if not diagonals:
             return
-        found = word_hashes(lower_words(text))
+        found = self.numbered(text)
+        present = np.zeros(len(self.vocabulary) + 1, bool)
         for item, starts in diagonals.items():
             words, best = self.words[item], (0.0, 0, 0)
             reach = len(words) // 2 + 2
@@ -99,6 +104,11 @@ class Items:
                     continue
                 last, first = start, max(0, start - reach)
                 part = found[first:start + len(words) + reach]
+                present[part] = True
+                shared = np.count_nonzero(present[words])
+                present[part] = False
+                if shared / len(words) < rule.least:  # no alignment scores more than its shared words
+                    continue
                 score, end = best_alignment(words, part, rule)
                 if (share := score / (rule.match * len(words))) > best[0]:
                     _, length = best_alignment(words[::-1], part[:end][::-1], rule)
@@ -120,21 +130,6 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items(rows)
 
 
-def with_rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Count the seeds' documents over the whole corpus and keep each item's rarer half."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(items.hits(text.as_py())[1])] += 1
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    items.keep_rare({row.seed: row.n for row in counts.collect()})  # one row for each seed of the block at most
-    return items
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame, rule: Scoring = Scoring()) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``score`` and the
     passage as ``first_word`` and ``last_word``."""
@@ -152,7 +147,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rule: Scoring = Scoring()) -> D
                         ["doc_id", "item_id", "score", "first_word", "last_word"])
         return docs.mapInArrow(run, schema)
 
-    blocks = [search(with_rare_seeds(docs, items)) for items in item_blocks(benchmark)]
+    blocks = [search(items) for items in item_blocks(benchmark)]
     return reduce(DataFrame.unionAll, blocks) if blocks else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -165,5 +160,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, rule: Scoring = Scoring
                                              for t in batch["text"]], pa.bool_()))
         return docs.mapInArrow(run, docs.schema)
 
-    texts = id_and_text(docs)
-    return reduce(clean, [with_rare_seeds(texts, items) for items in item_blocks(benchmark)], docs)
+    return reduce(clean, item_blocks(benchmark), docs)
