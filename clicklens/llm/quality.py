@@ -47,6 +47,7 @@ class LineRules:
     max_symbols: float = 0.1      # symbols per word in a line
     max_capitals: float = 0.6     # of a line's letters, in lines of at least min_letters
     min_letters: int = 12
+    max_boilerplate: float = 0.15  # of a line's characters, in boilerplate phrases; a mere mention is prose
     menu_items: int = 4           # a line of so many short items between separators is a menu
 
 
@@ -68,7 +69,7 @@ def line_passes(line: str, rules: LineRules = LineRules()) -> bool:
     if len(items) >= rules.menu_items and n_words <= 4 * len(items):
         return False
     low = line.lower()
-    return not any(phrase in low for phrase in BOILERPLATE)
+    return sum(len(phrase) * low.count(phrase) for phrase in BOILERPLATE) <= rules.max_boilerplate * len(low)
 
 
 def repeated_window_words(found: list[bytes]) -> int:
