@@ -14,6 +14,7 @@ through unchanged (``keep_good_documents``).
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from clicklens.llm.corpus import WORD_SPACES, id_and_text, words
 #: Characters that mark layout or noise rather than prose.
 SYMBOLS = "#*$%&|<>"
 
+SMALL = string.ascii_lowercase.encode()
+
 #: Phrases of lines that a site or a licence adds to a text, in lower case.
 BOILERPLATE = (
     "licensed under the", "released under the", "all rights reserved", "terms of service",
@@ -61,7 +64,8 @@ def line_passes(line: str, rules: LineRules = LineRules()) -> bool:
         return True
     if sum(map(line.count, SYMBOLS)) > rules.max_symbols * n_words:
         return False
-    if line.isupper() or line[:40].upper() == line[:40]:
+    n_small = len(data := line.encode()) - len(data.translate(None, SMALL))
+    if n_small < (1 - rules.max_capitals) * len(line):  # else it can't have too many capitals
         letters = sum(map(str.isalpha, line))
         if letters >= rules.min_letters and sum(map(str.isupper, line)) > rules.max_capitals * letters:
             return False
