@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicklens.llm.context_tree import model_scores
 from clicklens.llm.corpus import read_corpus
 from clicklens.llm.decontamination import leaks
+from clicklens.llm.importance import resample
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.quality import line_quality
 from clicklens.llm.repeats import remove_repeats
@@ -21,6 +22,8 @@ from clicklens.llm.secret_scan import find_secrets
 from clicklens.llm.sharding import assign_shards
 from clicklens.llm.similarity_join import Similarity, near_duplicates
 from clicklens.llm.token_files import read_token_files, write_token_files
+from clicklens.llm.vector_codes import codebook_digest, compress, with_label_errors
+from clicklens.llm.web_archive import read_archives, write_archives
 from clicklens.llm.wrappers import extract_main_text
 from clicklens.session import work_path
 
@@ -81,3 +84,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document under models of the training documents."""
     return model_scores(read_corpus(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as one byte a part, with the error of its coded form and the sum of its label's errors."""
+    codes, codebooks = compress(read_corpus(spark, data_dir, "embeddings"))
+    return with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and return what the archives say of each."""
+    path = work_path(spark, "web-archive")
+    write_archives(read_corpus(spark, data_dir, "pages"), path)
+    return read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much they resemble the benchmark texts, with every document's score."""
+    return resample(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
