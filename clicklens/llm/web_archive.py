@@ -264,7 +264,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                     yield _rows(rows)
 
     bundles = read_index(spark, path).select("bundle").distinct()
-    return bundles.mapInArrow(run, _RECORDS)
+    # Names are short, so Spark would put them all in one task if it chose the number.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(run, _RECORDS)
 
 
 def fetch_pages(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
@@ -287,5 +288,6 @@ def fetch_pages(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
     stored = index.where("refers_to IS NULL").select(F.col("page_id").alias("_stored"), "bundle", "frame", "offset")
     places = (index.join(wanted.select("page_id").distinct(), "page_id")
               .select("page_id", F.coalesce("refers_to", "page_id").alias("_stored")).join(stored, "_stored"))
-    return (places.select("page_id", "bundle", "frame", "offset").repartition("bundle", "frame")
+    return (places.select("page_id", "bundle", "frame", "offset")
+            .repartition(spark.sparkContext.defaultParallelism, "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "offset").mapInArrow(run, "page_id long, html string"))
