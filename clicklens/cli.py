@@ -12,11 +12,15 @@ Examples::
     # the legacy semantics, for comparison with earlier saved output
     python -m clicklens suite --log /data/search_log.parquet --out /data/compat-run --compat
 
-    # load the report files of all saved runs, /output/<source>/<date>/<report>/part-*, into a store by source
+    # every front end's reports of every day, from /logs/<date>/<front end>-<writer>.log
+    python -m clicklens nightly --text '/logs/202603*/' --out /output --store /data/saved-store
+
+    # load saved reports, /output/<source>/<date>/<report>/part-*, into a store by source
     python -m clicklens load --runs /output --store /data/saved-store
+    python -m clicklens load --reports /output/fe1/20260301/5_QueryFreRankTop50 --store /data/saved-store
 
-    # one report over a folder of tables
-    python -m clicklens report distinct_users --data /data --out /data/distinct-users
+    # one report with its parameters, saved as text
+    python -m clicklens report top_keywords --log /data/search_log.parquet --k 20 --text --out /data/top-20
 
 Spark settings come from the usual ``spark-submit`` options or
 ``--conf key=value``; the master defaults to whatever the environment sets.
@@ -28,12 +32,13 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from clicklens import jobs
-from clicklens.plans import saved, suite
-from clicklens.schema import DEFAULT_TERM, REPORTS, SEARCH_LOG_SCHEMA
+from clicklens.plans import nightly, saved, suite
+from clicklens.schema import DEFAULT_TERM, REPORTS, SEARCH_LOG_SCHEMA, TABLE_SCHEMAS
 from clicklens.sources.raw_log import with_split_starts
-from clicklens.sources.tables import read_lines
+from clicklens.sources.report_files import write_report
+from clicklens.sources.tables import read_lines, table_path
 
 
 def _params(args: argparse.Namespace) -> suite.SuiteParams:
@@ -56,9 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     def settings(p: argparse.ArgumentParser) -> None:
         p.add_argument("--conf", action="append", help="Spark setting key=value (repeatable)")
 
-    def common(p: argparse.ArgumentParser) -> None:
-        p.add_argument("--out", required=True, help="new folder for this run's outputs")
-        p.add_argument("--store", help="keyed results store to upsert into (versioned folder)")
+    def parameters(p: argparse.ArgumentParser) -> None:
         p.add_argument("--more-than", type=int, default=2, help="heavy users: more rows than this")
         p.add_argument("--k", type=int, default=50, help="number of top keywords")
         p.add_argument("--max-rank", type=int, default=10, help="top-ranked clicks: rank at most this")
@@ -66,6 +69,11 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--term", default=DEFAULT_TERM, help="keyword of the repeat-searcher report")
         p.add_argument("--term-more-than", type=int, default=3, help="repeat searchers: more rows than this")
         settings(p)
+
+    def common(p: argparse.ArgumentParser) -> None:
+        p.add_argument("--out", required=True, help="new folder for this run's outputs")
+        p.add_argument("--store", help="keyed results store to upsert into (versioned folder)")
+        parameters(p)
         p.add_argument("--show", action="store_true", help="print the result rows")
 
     p_suite = sub.add_parser("suite", help="ten reports over a typed click log")
@@ -78,16 +86,27 @@ def build_parser() -> argparse.ArgumentParser:
     p_raw.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
     common(p_raw)
 
+    p_nightly = sub.add_parser("nightly", help="ten reports for each front end and day of a raw log")
+    p_nightly.add_argument("--text", required=True, nargs="+", help="log files <date>/<front end>-<writer>.log")
+    p_nightly.add_argument("--out", required=True, help="folder of saved runs, <source>/<date>/<report>/part-*")
+    p_nightly.add_argument("--store", required=True, help="results store by source (versioned folder)")
+    parameters(p_nightly)
+
     p_load = sub.add_parser("load", help="load saved report files into a results store")
-    p_load.add_argument("--runs", required=True, help="folder of saved runs, <source>/<date>/<report>/part-*")
+    which = p_load.add_mutually_exclusive_group(required=True)
+    which.add_argument("--runs", help="folder of saved runs, <source>/<date>/<report>/part-*")
+    which.add_argument("--reports", nargs="+", help="single report folders, .../<source>/<date>/<report>")
     p_load.add_argument("--store", required=True, help="results store by source (versioned folder)")
     settings(p_load)
 
-    p_report = sub.add_parser("report", help="one report over a folder of Parquet tables")
+    p_report = sub.add_parser("report", help="one report")
     p_report.add_argument("name", choices=[r.name for r in REPORTS])
-    p_report.add_argument("--data", required=True, help="folder holding search_log.parquet and log_lines.parquet")
-    p_report.add_argument("--out", required=True, help="new folder for the result (Parquet)")
-    settings(p_report)
+    source = p_report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding search_log.parquet and log_lines.parquet")
+    source.add_argument("--log", nargs="+", help="Parquet table(s) of clicks; of raw lines for total_records")
+    p_report.add_argument("--text", action="store_true", help="save label TAB value lines, not Parquet")
+    p_report.add_argument("--out", required=True, help="new folder for the result")
+    parameters(p_report)
     return parser
 
 
@@ -95,10 +114,20 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = _session(args)
     if args.command == "load":
-        saved.load_saved_runs(spark, args.runs, args.store)
+        saved.load_saved_runs(spark, args.reports or [f"{args.runs.rstrip('/')}/*/*/[0-9]*_*"], args.store)
+        return 0
+    if args.command == "nightly":
+        lines = with_split_starts(read_lines(spark, args.text, line_sep="\n"))
+        nightly.nightly_reports(spark, lines, args.out, args.store, _params(args))
         return 0
     if args.command == "report":
-        getattr(jobs, args.name)(spark, args.data).write.parquet(args.out)
+        table = "log_lines" if args.name == "total_records" else "search_log"
+        rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(*(args.log or [table_path(args.data, table)]))
+        result = suite.single_report(args.name, rows, _params(args))
+        if args.text:
+            write_report(suite.as_report_lines(args.name, result), args.out, order_by=[F.col("value").desc(), "label"])
+        else:
+            result.write.parquet(args.out)
         return 0
     if args.command == "suite":
         log = spark.read.schema(SEARCH_LOG_SCHEMA).parquet(*args.log)

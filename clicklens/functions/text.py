@@ -100,6 +100,12 @@ def click_timestamp(col: str | Column = "access_time", truncate_to_hour: bool =
     return F.when(is_click_time(c), ts)
 
 
+def utc_day(seconds: str | Column) -> Column:
+    """The yyyyMMdd day in UTC of seconds since 1970, whatever the session zone."""
+    days = F.floor(as_col(seconds) / F.lit(86_400)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
+
+
 def url_host(col: str | Column = "url") -> Column:
     """Host of a url: text after the first '://' up to '/', '?', '#' or the end.
 

@@ -9,10 +9,15 @@ published result read back from storage.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.plans import analytics, approx, graphs, incremental, navigational, reports, saved, suite
+from clicklens.plans import (
+    analytics, approx, graphs, incremental, navigational, nightly, related, reports, restatements, saved, sessions,
+    sharing, suite)
 from clicklens.schema import SEARCH_LOG_SCHEMA, TABLE_SCHEMAS
 from clicklens.session import work_path
 from clicklens.sources import raw_log, report_files
@@ -342,6 +347,56 @@ def daily_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.daily_report_suite(_log(spark, data_dir))
 
 
+def nightly_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten saved reports for every front end and log day, loaded into one store; returns its values."""
+    out = work_path(spark, "nightly_report_runs")
+    return nightly.nightly_reports(spark, _lines(spark, data_dir), f"{out}/output", f"{out}/store")
+
+
+def daily_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scalar reports of each click day as they stood on every date that brought late rows."""
+    return restatements.daily_report_restatements(_log(spark, data_dir))
+
+
+def results_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each cell of the results store held while the saved runs were loaded."""
+    return saved.results_store_history(_report_lines(spark, data_dir), read_table(spark, data_dir, "result_cells"))
+
+
+# ------------------------------------------------------------ sessions and related queries
+
+def click_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search sessions of each user and day, cut at breaks of 30 minutes."""
+    return sessions.click_sessions_per_user(_log(spark, data_dir))
+
+
+def next_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which query follows which within 30 minutes, and how often."""
+    return sessions.next_queries(_log(spark, data_dir))
+
+
+def related_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten keywords most like each keyword by the urls clicked for them."""
+    return related.related_queries(_log(spark, data_dir))
+
+
+def keyword_first_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rank of each keyword's first clicks."""
+    return analytics.keyword_first_click_rank(_log(spark, data_dir))
+
+
+def anonymized_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log in a form that can be shared, and return it as written.
+
+    The secret behind the pseudonyms comes from the environment variable CLICKLENS_SECRET.
+    Without it a new one is drawn, and pseudonyms can't be matched with those of other runs.
+    """
+    secret = os.environ.get("CLICKLENS_SECRET", "").encode() or secrets.token_bytes(32)
+    path = work_path(spark, "anonymized_click_log")
+    sharing.anonymized_click_log(_log(spark, data_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ approximate reports
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clicklens.session import ScratchTables
 
 
-def _ordered_ids(scratch: ScratchTables, values: DataFrame, name: str) -> DataFrame:
+def ordered_ids(scratch: ScratchTables, values: DataFrame, name: str) -> DataFrame:
     """Distinct values with 64-bit ids that follow the values' byte order.
 
     A range-partitioned sort followed by ``monotonically_increasing_id`` gives
@@ -49,8 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     spark = nodes.sparkSession
     scratch = ScratchTables(spark, "components")
-    left_ids = _ordered_ids(scratch, nodes.select(F.col(node).alias("value")), "left-ids")
-    right_ids = _ordered_ids(scratch, edges.select(F.col(right).alias("value")), "right-ids")
+    left_ids = ordered_ids(scratch, nodes.select(F.col(node).alias("value")), "left-ids")
+    right_ids = ordered_ids(scratch, edges.select(F.col(right).alias("value")), "right-ids")
     e = (edges.select(F.col(left).alias("lv"), F.col(right).alias("rv")).distinct()
          .join(left_ids.select(F.col("value").alias("lv"), F.col("id").alias("l")), "lv")
          .join(right_ids.select(F.col("value").alias("rv"), F.col("id").alias("r")), "rv")
@@ -103,7 +103,7 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
     tagged = edges.select(F.concat(F.lit("L"), F.col(left)).alias("a"),
                           F.concat(F.lit("R"), F.col(right)).alias("b"),
                           F.col(weight).cast("double").alias("w"))
-    ids = _ordered_ids(scratch, tagged.select(F.col("a").alias("value"))
+    ids = ordered_ids(scratch, tagged.select(F.col("a").alias("value"))
                        .unionByName(tagged.select(F.col("b").alias("value"))), "ids")
     numbered = (tagged.join(ids.select(F.col("value").alias("a"), F.col("id").alias("x")), "a")
                 .join(ids.select(F.col("value").alias("b"), F.col("id").alias("y")), "b")

@@ -350,3 +350,15 @@ SELECT keyword, count(*) FILTER (WHERE navigational) AS yes,
        END AS label
 FROM query_judgments WHERE navigational IS NOT NULL GROUP BY keyword
 """
+
+
+def keyword_first_click_rank(log: DataFrame) -> DataFrame:
+    """Per keyword, how many searches' first clicks it has and their mean rank."""
+    first = log.where((F.col("click_order") == F.lit(1)) & is_ranked("rank") & non_empty("keyword"))
+    return first.groupBy("keyword").agg(F.count(F.lit(1)).alias("first_clicks"), F.avg("rank").alias("mean_rank"))
+
+
+KEYWORD_FIRST_CLICK_RANK_SQL = """
+SELECT keyword, count(*) AS first_clicks, avg(rank) AS mean_rank FROM search_log
+WHERE click_order = 1 AND rank >= 0 AND keyword <> '' GROUP BY keyword
+"""

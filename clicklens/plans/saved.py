@@ -9,6 +9,8 @@ so their cost grows with the number of saved lines only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from clicklens.functions.text import first_field, null_as_empty
 from clicklens.operators.counting import count_by
 from clicklens.operators.joins import ratio_of
 from clicklens.schema import REPORTS
-from clicklens.sources.report_files import parse_report_lines, path_part, read_report_files, report_dir_order
+from clicklens.sources.report_files import parse_report_lines, path_part, read_report_dirs, report_dir_order
 from clicklens.sources.store import read_latest, to_keyed_rows, write_version
 
 RUN = ("source", "run_date")
@@ -186,16 +188,19 @@ def results_load(lines: DataFrame, cells: DataFrame) -> DataFrame:
     """The keyed store after loading every saved run into the current cells.
 
     Per (source, row_key) the last write wins, runs applied in run_date order,
-    reports in load order, lines in line order; cells that no line writes stay
-    with ``from_run`` NULL.  One union and one aggregation: a shuffle on the
-    key after partial aggregation.
+    reports in load order, lines in line order.  Cells that no line writes stay;
+    so do those of a later run than the lines', and cells without ``from_run``
+    count as older than any run.  Loading runs again or in another order
+    therefore gives the same store.  One union and one aggregation: a shuffle
+    on the key after partial aggregation.
     """
     new = load_positions(lines).select(
         "source", "row_key", "raw", F.col("run_date").alias("from_run"),
-        F.struct(F.lit(1).alias("side"), "run_date", "dir_order", "line_no").alias("_order"))
+        F.struct("run_date", F.lit(1).alias("side"), "dir_order", "line_no").alias("_order"))
+    from_run = (F.col("from_run") if "from_run" in cells.columns else F.lit(None)).cast("string")
     old = cells.select(
-        "source", "row_key", "raw", F.lit(None).cast("string").alias("from_run"),
-        F.struct(F.lit(0).alias("side"), F.lit(None).cast("string").alias("run_date"),
+        "source", "row_key", "raw", from_run.alias("from_run"),
+        F.struct(from_run.alias("run_date"), F.lit(0).alias("side"),
                  F.lit(None).cast("int").alias("dir_order"),
                  F.lit(None).cast("int").alias("line_no")).alias("_order"))
     both = new.unionByName(old)
@@ -204,8 +209,25 @@ def results_load(lines: DataFrame, cells: DataFrame) -> DataFrame:
     return won.select("source", "row_key", "_w.raw", "_w.from_run")
 
 
-def load_saved_runs(spark: SparkSession, root: str, store: str) -> str:
-    """Load the report files of all saved runs below ``root`` into a store of (source, row_key) cells.
+def results_store_history(lines: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every value that the store's cells hold while all saved runs are loaded, oldest first.
+
+    ``version`` counts from 1, the value that was there before being the first;
+    ``replaced_by_run`` is the run that wrote the next version, NULL for the
+    current one.  The windows are per cell, with a row for each run that wrote it.
+    """
+    written = load_positions(lines).groupBy("source", "row_key", F.col("run_date").alias("from_run")).agg(
+        F.max_by("raw", F.struct("dir_order", "line_no")).alias("raw"))
+    before = cells.select("source", "row_key", F.lit(None).cast("string").alias("from_run"), "raw")
+    by_run = Window.partitionBy("source", "row_key").orderBy(F.col("from_run").asc_nulls_first())
+    return written.unionByName(before).select(
+        "source", "row_key", F.row_number().over(by_run).alias("version"), "raw", "from_run",
+        F.lead("from_run").over(by_run).alias("replaced_by_run"),
+        (F.col("raw") != F.lag("raw").over(by_run)).alias("changed"))
+
+
+def load_saved_runs(spark: SparkSession, dirs: Sequence[str], store: str) -> str:
+    """Load saved report folders (paths or patterns) into a store of (source, row_key) cells.
 
     Writes a new version of the store and returns its path.
     """
@@ -214,7 +236,7 @@ def load_saved_runs(spark: SparkSession, root: str, store: str) -> str:
         cells = spark.createDataFrame([], "source string, row_key string, raw string")
     elif "source" not in cells.columns:
         raise ValueError(f"{store} holds the results of one report suite, not cells by source")
-    return write_version(results_load(read_report_files(spark, root), cells), store)
+    return write_version(results_load(read_report_dirs(spark, dirs), cells), store)
 
 
 _LOAD_ORDER_SQL = """
@@ -238,6 +260,17 @@ WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.source = c.source AND w.row_key = c.ro
 """
 
 
+RESULTS_STORE_HISTORY_SQL = """
+WITH n AS (""" + _LOAD_ORDER_SQL + """),
+v AS (SELECT source, row_key, run_date AS from_run, arg_max(raw, (dir_order, line_no)) AS raw
+      FROM n GROUP BY source, row_key, run_date
+      UNION ALL SELECT source, row_key, NULL, raw FROM result_cells)
+SELECT source, row_key, CAST(row_number() OVER w AS INTEGER) AS version, raw, from_run,
+       lead(from_run) OVER w AS replaced_by_run, raw <> lag(raw) OVER w AS changed
+FROM v WINDOW w AS (PARTITION BY source, row_key ORDER BY from_run NULLS FIRST)
+"""
+
+
 def results_load_compat(lines: DataFrame) -> DataFrame:
     """The legacy load: one key space for all reports and sources, last write wins.
 

@@ -18,6 +18,7 @@ table, so nothing is recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,9 @@ from pyspark.sql import types as T
 from clicklens.functions.predicates import (
     is_ranked, looks_like_url, looks_like_url_whole_match, non_empty, rank_at_most)
 from clicklens.functions.text import access_day, null_as_empty
+from clicklens.operators.counting import count_by
 from clicklens.plans import reports as R
-from clicklens.schema import DEFAULT_TERM, REPORTS, REPORTS_BY_NAME
+from clicklens.schema import DEFAULT_TERM, RECORD_KEY, REPORTS, REPORTS_BY_NAME
 from clicklens.sources import store as S
 from clicklens.sources.raw_log import ingest, read_clicks, read_quarantine
 from clicklens.sources.report_files import union_reports, writable_labels
@@ -132,6 +134,22 @@ def compute_reports(log: DataFrame, params: SuiteParams | None = None, compat: b
     return union_reports(scalars, unrepeated, top, searchers)
 
 
+def single_report(name: str, rows: DataFrame, params: SuiteParams | None = None) -> DataFrame:
+    """One report with its parameters; ``rows`` are clicks, or raw lines for ``total_records``."""
+    p = params or SuiteParams()
+    values = {"top_keywords": [p.k], "heavy_user_count": [p.more_than], "heavy_user_share": [p.more_than],
+              "top_rank_click_share": [p.max_rank], "direct_url_share": [p.marker],
+              "repeat_searchers": [p.term, p.term_more_than]}
+    return getattr(R, name)(rows, *values.get(name, []))
+
+
+def as_report_lines(name: str, result: DataFrame) -> DataFrame:
+    """A single report's result as (label, value), the fields of its saved lines."""
+    label = {"top_keywords": F.col("keyword"), "repeat_searchers": F.concat_ws("_", "uid", "keyword")}
+    return result.select(label.get(name, F.lit(REPORTS_BY_NAME[name].label)).alias("label"),
+                         F.col(result.columns[-1]).alias("value"))
+
+
 def with_report_lines(results: DataFrame) -> DataFrame:
     """Add ``raw``, the saved text line of each result (NULL when nothing is written).
 
@@ -216,43 +234,48 @@ def click_log_reports(spark: SparkSession, lines: DataFrame, out_dir: str, store
 # ------------------------------------------------------------ per-day scalar reports
 
 
-def daily_report_suite(log: DataFrame, params: SuiteParams | None = None) -> DataFrame:
-    """The scalar reports computed over each access day's rows.
+def scalar_reports(rows: DataFrame, keys: Sequence[str], params: SuiteParams | None = None) -> DataFrame:
+    """The one-value reports over each group of rows, one row a group and one column a report.
 
-    One aggregation per (day, user) gives every counter; one per record key
-    gives the unrepeated records; the two per-day results are joined on day.
+    One aggregation per (group, user) gives every counter; one per record key
+    gives the unrepeated records; the two results are joined on the group.
     """
     p = params or SuiteParams()
-    rows = log.withColumn("day", access_day()).where(F.col("day").isNotNull())
+    keys = list(keys)
     ranked = is_ranked("rank")
-    per_user = rows.groupBy("day", null_as_empty("uid").alias("uid")).agg(
+    per_user = rows.groupBy(*keys, null_as_empty("uid").alias("uid")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(non_empty("keyword")).alias("nonempty"),
         F.count_if(ranked).alias("ranked"),
         F.count_if(ranked & rank_at_most("rank", p.max_rank)).alias("top"),
         F.count_if(ranked & looks_like_url("keyword", p.marker)).alias("url"))
     is_user = F.col("uid") != F.lit("")
-    per_day = per_user.groupBy("day").agg(
+    per_group = per_user.groupBy(*keys).agg(
         F.sum("rows").alias("total_records"),
         F.sum("nonempty").alias("nonempty_queries"),
         F.count_if(is_user).alias("distinct_users"),
         F.count_if(is_user & (F.col("rows") > F.lit(p.more_than))).alias("heavy_user_count"),
         F.sum("ranked").alias("_ranked"), F.sum("top").alias("_top"), F.sum("url").alias("_url"))
-    records = R.record_key_counts(rows)
-    unrepeated = (records.withColumn("day", F.substring("access_time", 1, 8))
-                  .groupBy("day").agg(F.count_if(F.col("n") == 1).alias("unrepeated_records")))
+    unrepeated = (count_by(rows, *keys, *RECORD_KEY)
+                  .groupBy(*keys).agg(F.count_if(F.col("n") == 1).alias("unrepeated_records")))
 
     def ratio(a: str, b: str) -> F.Column:
         return F.try_divide(F.col(a).cast("double"), F.nullif(F.col(b), F.lit(0)).cast("double"))
 
-    return per_day.join(unrepeated, "day").select(
-        "day", "total_records", "nonempty_queries", "unrepeated_records", "distinct_users",
+    return per_group.join(unrepeated, keys).select(
+        *keys, "total_records", "nonempty_queries", "unrepeated_records", "distinct_users",
         "heavy_user_count",
         ratio("heavy_user_count", "distinct_users").alias("heavy_user_share"),
         ratio("_top", "_ranked").alias("top_rank_click_share"),
         ratio("_url", "_ranked").alias("direct_url_share"))
 
 
+def daily_report_suite(log: DataFrame, params: SuiteParams | None = None) -> DataFrame:
+    """The scalar reports computed over each access day's rows."""
+    rows = log.withColumn("day", access_day()).where(F.col("day").isNotNull())
+    return scalar_reports(rows, ["day"], params)
+
+
 DAILY_REPORT_SUITE_SQL = """
 WITH d AS (SELECT *, substr(access_time, 1, 8) AS day FROM search_log
            WHERE regexp_full_match(access_time, '[0-9]{14}')),

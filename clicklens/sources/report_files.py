@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.text import after_first_tab, as_col, first_field, parse_decimal
 from clicklens.sources.raw_log import with_position
+from clicklens.sources.store import file_system
 
 REPORT_LINE_COLUMNS = ("path", "line_no", "source", "run_date", "report_dir", "label", "value")
 
@@ -63,19 +64,29 @@ def read_report(spark: SparkSession, paths: str | Sequence[str], value_type: str
                         parse_decimal(after_first_tab("value")).cast(value_type).alias("value"))
 
 
-def read_report_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the saved runs below ``root``: (path, line_no, value).
+def read_report_dirs(spark: SparkSession, dirs: Sequence[str]) -> DataFrame:
+    """Every line of saved report folders ``<...>/<source>/<run_date>/<report_dir>``: (path, line_no, value).
 
-    Runs lie in ``<root>/<source>/<run_date>/<report_dir>/part-*``, as the report
-    suite writes them when its output folder is ``<root>/<source>/<run_date>``.
-    ``path`` is ``/output/<source>/...`` wherever ``root`` is.
+    ``dirs`` may hold glob patterns; folders without lines give no rows.  ``path`` is
+    ``/output/<source>/...`` wherever the folders lie.
     """
-    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*/[0-9]*_*/part-*")
+    patterns = [f"{d.rstrip('/')}/part-*" for d in dirs]
+    fs, _ = file_system(spark, patterns[0]) if patterns else (None, None)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [pattern for pattern in patterns if fs.globStatus(new_path(pattern))]
+    if not found:
+        return spark.createDataFrame([], "path string, line_no int, value string")
+    text = spark.read.option("lineSep", "\n").text(found)
     end = F.array_join(F.slice(F.split("file_name", "/"), -4, 4), "/")
     return with_position(text, F.lit(1), "line_no").select(
         F.concat(F.lit("/output/"), end).alias("path"), F.col("line_no").cast("int").alias("line_no"), "value")
 
 
+def read_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of all saved runs below ``root``, which lie in ``<root>/<source>/<run_date>/<report_dir>/part-*``."""
+    return read_report_dirs(spark, [f"{root.rstrip('/')}/*/*/[0-9]*_*"])
+
+
 def writable_labels(label: str | Column) -> Column:
     """Labels that survive a text round trip: no tab, LF or CR inside."""
     return ~F.coalesce(as_col(label), F.lit("")).rlike("[\t\n\r]")
