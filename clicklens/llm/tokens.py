@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Unicode white space.
@@ -15,33 +16,50 @@ _PIECE = re.compile(
     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
-class TextEncoder(dict):
+#: Longer pieces are not remembered, which bounds the memory that the others take.
+_LONGEST = 64
+
+
+class TextEncoder:
     """Encodes texts piece by piece and remembers the pieces, which repeat far more than texts do.
 
     A piece is about a word, with the space before it.  Splitting there never
-    changes the ids, as no pre-token reaches over such a border.  Special tokens
-    spelled out in a text are ordinary text.
+    changes the ids, as no pre-token reaches over such a border.  The pieces of a
+    text that are new are encoded in one call, with a special token between them.
+    Special tokens spelled out in a text get their own ids, as by default in the library.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
-        super().__init__()
-        tokenizer = Tokenizer.from_file(path)
-        self.vocabulary = tokenizer.get_vocab_size()
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = tokenizer.model.tokenize
+        self._tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self._tokenizer.get_vocab_size()
+        self._known: dict[str, bytes] = {}
         self._remember = remember
+        added = {token.content: i for i, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._border, self._border_id = next(iter(added.items()))
+        self._special = {content: i.to_bytes(4, "little") for content, i in added.items()}
+        self._at_special = re.compile("(" + "|".join(map(re.escape, added)) + ")")
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        ids = np.array(self._tokenizer.encode_batch_fast([self._border.join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        data, ends = ids.tobytes(), (4 * np.append(np.flatnonzero(ids == self._border_id), len(ids))).tolist()
+        return dict(zip(pieces, [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]))
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self._remember:
-            self.clear()
-        ids = self[piece] = b"".join([token.id.to_bytes(4, "little") for part, _ in self._split(self._normalize(piece))
-                                      for token in self._merge(part)])
-        return ids
+    def _encode_plain(self, text: str) -> bytes:
+        pieces = _PIECE.findall(text)
+        found = list(map(self._known.get, pieces))
+        if None in found:
+            new = self._encode_new(list({piece for piece, ids in zip(pieces, found) if ids is None}))
+            found = [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+            if len(self._known) >= self._remember:
+                self._known.clear()
+            self._known.update((piece, ids) for piece, ids in new.items() if len(piece) <= _LONGEST)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        if not any(content in text for content in self._special):
+            return self._encode_plain(text)
+        return b"".join([self._special.get(part) or self._encode_plain(part) for part in self._at_special.split(text)])
 
 
 @lru_cache(maxsize=2)
