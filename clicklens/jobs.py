@@ -16,8 +16,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans import (
-    analytics, approx, graphs, incremental, navigational, nightly, related, reports, restatements, saved, sessions,
-    sharing, suite)
+    analytics, approx, graphs, incremental, navigational, nightly, related, reports, reruns, restatements, saved,
+    searches, sessions, sharing, suggestions, suite, trends)
 from clicklens.schema import SEARCH_LOG_SCHEMA, TABLE_SCHEMAS
 from clicklens.session import work_path
 from clicklens.sources import raw_log, report_files
@@ -363,6 +363,11 @@ def results_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.results_store_history(_report_lines(spark, data_dir), read_table(spark, data_dir, "result_cells"))
 
 
+def rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved reports to compute again: missing ones, those built on them, and stale ones."""
+    return reruns.rerun_plan(_report_lines(spark, data_dir))
+
+
 # ------------------------------------------------------------ sessions and related queries
 
 def click_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +385,31 @@ def related_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.related_queries(_log(spark, data_dir))
 
 
+def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, how many searches one click answered and how many were rephrased."""
+    return searches.search_outcomes(_log(spark, data_dir))
+
+
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most popular queries for each beginning of up to 20 characters."""
+    return suggestions.query_completions(_log(spark, data_dir))
+
+
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query that looks misspelled, the far more popular one a slip away."""
+    return suggestions.spelling_corrections(_log(spark, data_dir))
+
+
+def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 keywords of each day that gained most users over the week before."""
+    return trends.trending_keywords(_log(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users come back, by days later."""
+    return trends.user_retention(_log(spark, data_dir))
+
+
 def keyword_first_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rank of each keyword's first clicks."""
     return analytics.keyword_first_click_rank(_log(spark, data_dir))
