@@ -284,6 +284,8 @@ def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     ids = (near_duplicates(docs, rule).groupBy("doc_id")
            .agg(F.max(F.expr("component_id = doc_id")).alias("_first"), F.count("*").alias("_rows"))
            .where("doc_id IS NOT NULL AND (NOT _first OR _rows > 1)"))
-    marked = docs.join(ids, "doc_id", "left")
-    repeated = marked.where("_first AND _rows > 1").dropDuplicates(["doc_id", "text"])
-    return marked.where("_first IS NULL").unionByName(repeated).select(docs.columns)
+    # Rows travel as one column, so that theirs can have any names.
+    marked = docs.select("doc_id", F.struct("*").alias("row")).join(ids, "doc_id", "left")
+    repeated = (marked.where("_first AND _rows > 1").withColumn("_text", F.col("row.text"))
+                .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    return marked.where("_first IS NULL").unionByName(repeated).select("row.*")
