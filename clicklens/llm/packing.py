@@ -48,7 +48,8 @@ class Bm25:
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the distinct ids of ``query``."""
         at = np.searchsorted(self.terms, np.unique(query))
-        rows = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in at])
+        first, df = self.first[at], self.first[at + 1] - self.first[at]
+        rows = np.repeat(first - np.cumsum(df) + df, df) + np.arange(df.sum())
         return np.bincount(self.docs[rows], self.weights[rows], self.n)
 
 

@@ -16,6 +16,8 @@ _PIECE = re.compile(
     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+_DIGIT = " 0"
+
 #: Longer pieces are not remembered, which bounds the memory that the others take.
 _LONGEST = 64
 
@@ -25,33 +27,43 @@ class TextEncoder:
 
     A piece is about a word, with the space before it.  Splitting there never
     changes the ids, as no pre-token reaches over such a border.  The pieces of a
-    text that are new are encoded in one call, with a special token between them.
+    text that are new are encoded in one call, with a separator between them.
     Special tokens spelled out in a text get their own ids, as by default in the library.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # what was known when the memory was last full
         self._remember = remember
         added = {token.content: i for i, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._border, self._border_id = next(iter(added.items()))
+        self._border = next(iter(added))
+        self._separators = {self._border: added[self._border], _DIGIT: self._ids(_DIGIT)[0]}
         self._special = {content: i.to_bytes(4, "little") for content, i in added.items()}
         self._at_special = re.compile("(" + "|".join(map(re.escape, added)) + ")")
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        ids = np.array(self._tokenizer.encode_batch_fast([self._border.join(pieces)], add_special_tokens=False)[0].ids, "<u4")
-        data, ends = ids.tobytes(), (4 * np.append(np.flatnonzero(ids == self._border_id), len(ids))).tolist()
+        # A digit is the faster separator, but other digits and white space could join it.
+        separator = _DIGIT if all([piece.lstrip(" ").isalpha() for piece in pieces]) else self._border
+        ids = self._ids(separator.join(pieces))
+        data, ends = ids.tobytes(), (4 * np.append(np.flatnonzero(ids == self._separators[separator]), len(ids))).tolist()
         return dict(zip(pieces, [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]))
 
     def _encode_plain(self, text: str) -> bytes:
         pieces = _PIECE.findall(text)
         found = list(map(self._known.get, pieces))
         if None in found:
-            new = self._encode_new(list({piece for piece, ids in zip(pieces, found) if ids is None}))
+            missing = {piece for piece, ids in zip(pieces, found) if ids is None}
+            new = {piece: self._older[piece] for piece in missing if piece in self._older}
+            if unknown := [piece for piece in missing if piece not in new]:
+                new |= self._encode_new(unknown)
             found = [new[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
             if len(self._known) >= self._remember:
-                self._known.clear()
+                self._known, self._older = {}, self._known
             self._known.update((piece, ids) for piece, ids in new.items() if len(piece) <= _LONGEST)
         return b"".join(found)
 
