@@ -3,7 +3,8 @@
 Pages of one host come from a few templates.  Their token streams (tags and
 text slots) are aligned one after another into a wrapper without alternatives:
 neighbouring equal runs fold into repeated groups, and what only some pages have
-becomes an optional group.  The wrapper shows which element holds all text slots
+becomes an optional group.  Where pages differ so much that a wrapper gets too large,
+the host has several, and all of them count.  The wrapper shows which element holds all text slots
 of the host but those of side content and those with the same text on every page,
 and that element's text is the page's main text, less menus, forms, adverts,
 notices, comments and the like within it.
@@ -25,7 +26,7 @@ import zlib
 from collections import Counter
 from collections.abc import Collection, Iterator, Set
 from difflib import SequenceMatcher
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,8 +64,10 @@ ENDED = {"li": ("li", "ul ol menu"), "td": ("td th", "table tr"), "th": ("td th"
          "option": ("option", "select"), **dict.fromkeys(BLOCKS, ("p", "table td th button"))}
 _ENDED = {name: (frozenset(ended.split()), frozenset(outer.split())) for name, (ended, outer) in ENDED.items()}
 
-#: Elements that a wrapper keeps at most, those of the most pages.
+#: Elements of an aligned wrapper at most, which bounds the time of aligning; further pages start another one.
 LARGEST = 1000
+#: Stands around each wrapper of a host; no tag has this name.
+PAGE = "#page"
 
 _NAME = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
 _TAG_END = re.compile(r">|=\s*([\"'])")
@@ -138,7 +141,7 @@ def fold(stream: list, widest: int = 12) -> list:
 
 def align(one: list, two: list) -> list:
     """A wrapper for the pages of both: in order, elements and how many of the aligned streams have them.
-    One that only some have is optional; beyond LARGEST elements those that the fewest have are left out."""
+    One that only some have is optional."""
     a, b = ([json.dumps(element) for element, _ in w] for w in (one, two))
     merged: list = []
     for same, i, j, k, m in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
@@ -146,12 +149,24 @@ def align(one: list, two: list) -> list:
             merged += [[x[0], x[1] + y[1]] for x, y in zip(one[i:j], two[k:m])]
         else:
             merged += [*one[i:j], *two[k:m]]
-    if len(merged) > LARGEST:
-        most = sorted(range(len(merged)), key=lambda k: -merged[k][1])[:LARGEST]
-        merged = [merged[k] for k in sorted(most)]
     return merged
 
 
+def add_wrapper(wrappers: list[list], new: list) -> None:
+    """Align ``new`` with the last of a host's wrappers or, where that gets too large, put it after them."""
+    if wrappers and max(len(wrappers[-1]), len(new)) <= LARGEST:
+        merged = align(wrappers[-1], new)
+        if len(merged) <= LARGEST:
+            wrappers[-1] = merged
+            return
+    wrappers.append(new)
+
+
+def side_by_side(wrappers: list[list]) -> list:
+    """All wrappers of a host as one, with each in an element of its own."""
+    return [element for wrapper in wrappers for element in ([PAGE, 1], *wrapper, ["/" + PAGE, 1])]
+
+
 def page_wrapper(stream: list[tuple[str, str]]) -> list:
     return [[element, 1] for element in fold([kind for kind, text in stream if kind != TEXT or text.strip()])]
 
@@ -291,7 +306,7 @@ def host_containers(pages: DataFrame) -> DataFrame:
     """``host``, ``container``, the tag of the element that holds the main text of its pages, and ``layout``, the
     tags that only look like side content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list] = {}
+        wrappers: dict[str, list[list]] = {}
         known: dict[str, set[str]] = {}
         texts: dict[tuple[str, str], list[int]] = {}  # least and greatest checksum, and pages
         for batch in batches:
@@ -300,18 +315,21 @@ def host_containers(pages: DataFrame) -> DataFrame:
                 new = page_wrapper(stream)
                 if (text := json.dumps(new)) not in known.setdefault(host, set()):
                     known[host].add(text)
-                    wrappers[host] = align(wrappers[host], new) if host in wrappers else new
+                    add_wrapper(wrappers.setdefault(host, []), new)
                 for tag, found in own_texts(stream).items():
                     low, high, n = texts.get((host, tag), (found, found, 0))
                     texts[host, tag] = [min(low, found), max(high, found), n + 1]
-        rows = [(host, json.dumps(w), None, 0, 0, 0) for host, w in wrappers.items()]
+        rows = [(host, json.dumps(w), None, 0, 0, 0) for host, found in wrappers.items() for w in found]
         rows += [(host, None, tag, *counts) for (host, tag), counts in texts.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              ["host", "wrapper", "tag", "low", "high", "n"])
 
     def merge(table: pa.Table) -> pa.Table:
-        merged = reduce(align, map(json.loads, sorted(filter(None, table["wrapper"].to_pylist()))))
+        wrappers: list[list] = []
+        for wrapper in sorted(filter(None, table["wrapper"].to_pylist())):
+            add_wrapper(wrappers, json.loads(wrapper))
+        merged = side_by_side(wrappers)
         layout = layout_tags(merged)
         return pa.table({"host": table["host"][:1],
                          "container": [content_element(merged, frozenset(table["tag"].drop_null().to_pylist()), layout)],
