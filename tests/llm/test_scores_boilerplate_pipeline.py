@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from clicklens.llm import context_tree, packing, quality, similarity_join
+from clicklens.llm import context_tree, packing, quality, secret_scan, similarity_join
 from clicklens.llm.tokens import TextEncoder
 
 
@@ -134,6 +134,19 @@ def test_pipeline(spark, tmp_path):
         i: len(encoder.encode(hidden if i == 106 else rows[i])) // 4 + 1 for i in tokens}
 
 
+def test_pipeline_learns_secrets_from_all_documents(spark, monkeypatch):
+    # Keys made up for this test.
+    rows = [(i, f"a{i:031x} is not x{i:05d}-other-page") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held, calibrate = [], secret_scan.CharacterNetwork.calibrate
+    monkeypatch.setattr(secret_scan.CharacterNetwork, "calibrate",
+                        lambda self, score, labels, count, recall: (held.append(count.sum()), calibrate(self, score, labels, count, recall)))
+    hidden = corpus_pipeline.secrets(spark, docs, "").collect()
+    assert all(r.text.startswith("[secret] is not") for r in hidden) and len(hidden) == 3000
+    findings = secret_scan.labelled_findings(docs)
+    assert held == [findings.where("pmod(xxhash64(window), 5) = 0").count()] and held[0] > 1000
+
+
 @pytest.mark.parametrize("n", [1, 40])
 def test_neighbours_follow_bm25(n):
     """Each seed is followed by the unused documents of the highest BM25 score, computed word by word here."""
