@@ -13,6 +13,8 @@ only.  Rounds no longer needed are removed as the loop goes on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,12 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
 
     From a node the walk follows an edge with probability proportional to its
     weight; with probability ``1 - damping`` it restarts at a uniformly chosen
-    node.  Every node has an edge, so no score leaks.  Iterates until the total
-    (L1) score change is below ``tolerance``; ``max_iterations`` only guards against
-    runaway jobs and raises an error.
+    node.  Every node has an edge, so no score leaks.  Each round gives the left
+    nodes new scores from the right ones and then the right nodes from those, and
+    goes beyond each change by the factor that suits the damping best (successive
+    over-relaxation), which takes about a fifth of the rounds of plain steps.
+    Iterates until the total (L1) score change of a round is below ``tolerance``;
+    ``max_iterations`` only guards against runaway jobs and raises an error.
     Nodes are numbered first, so every round shuffles longs.  Returns
     (node, side, score) with side 'left' or 'right'; scores sum to 1.
     """
@@ -105,38 +110,38 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
                           F.col(weight).cast("double").alias("w"))
     ids = ordered_ids(scratch, tagged.select(F.col("a").alias("value"))
                        .unionByName(tagged.select(F.col("b").alias("value"))), "ids")
-    numbered = (tagged.join(ids.select(F.col("value").alias("a"), F.col("id").alias("x")), "a")
-                .join(ids.select(F.col("value").alias("b"), F.col("id").alias("y")), "b")
-                .select("x", "y", "w"))
-    directed = (numbered.select(F.col("x").alias("src"), F.col("y").alias("dst"), "w")
-                .unionByName(numbered.select(F.col("y").alias("src"), F.col("x").alias("dst"), "w")))
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = scratch.write(directed.join(out_weight, "src")
-                                .select("src", "dst", (F.col("w") / F.col("total")).alias("p")),
-                                "transitions")[0]
+    numbered = scratch.write(tagged.join(ids.select(F.col("value").alias("a"), F.col("id").alias("x")), "a")
+                             .join(ids.select(F.col("value").alias("b"), F.col("id").alias("y")), "b")
+                             .select("x", "y", "w"), "edges")[0]
     n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, side string, score double")
-    scores, scores_path = scratch.write(ids.select(F.col("id").alias("node"), F.lit(1.0 / n).alias("score")),
-                                        "scores-0")
+    # For each side its nodes with their scores and total weights, and where they are written.
+    sides = {key: scratch.write(numbered.groupBy(F.col(key).alias("node")).agg(F.sum("w").alias("total"))
+                                .select("node", F.lit(1.0 / n).alias("score"), "total"), f"scores-{key}-0")
+             for key in ("x", "y")}
+    beyond = 2.0 / (1.0 + math.sqrt(1.0 - damping * damping))
     for round_no in range(1, max_iterations + 1):
-        inflow = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("inflow"),
-                          F.lit(0.0).alias("old")))
-        own = scores.select("node", F.lit(0.0).alias("inflow"), F.col("score").alias("old"))
-        new = (inflow.unionByName(own).groupBy("node")
-               .agg(F.sum("inflow").alias("inflow"), F.sum("old").alias("old"))
-               .select("node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("score"),
-                       "old"))
-        new, new_path, seen = scratch.write(new, f"scores-{round_no}",
-                                            delta=F.sum(F.abs(F.col("score") - F.col("old"))))
-        delta = seen["delta"] or 0.0
-        scratch.drop(scores_path)
-        scores, scores_path = new.select("node", "score"), new_path
+        delta = mass = 0.0
+        for key, other in (("x", "y"), ("y", "x")):
+            (own, own_path), (source, _) = sides[key], sides[other]
+            inflow = (numbered.join(source.select(F.col("node").alias(other), (F.col("score") / F.col("total")).alias("share")), other)
+                      .select(F.col(key).alias("node"), (F.col("w") * F.col("share")).alias("inflow"),
+                              F.lit(0.0).alias("old"), F.lit(0.0).alias("total")))
+            new = (inflow.unionByName(own.select("node", F.lit(0.0).alias("inflow"), F.col("score").alias("old"), "total"))
+                   .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("inflow", "old", "total")]))
+            step = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow") - F.col("old")
+            new, new_path, seen = scratch.write(
+                new.select("node", (F.col("old") + F.lit(beyond) * step).alias("score"), "total", "old"),
+                f"scores-{key}-{round_no}", delta=F.sum(F.abs(F.col("score") - F.col("old"))), mass=F.sum("score"))
+            delta, mass = delta + (seen["delta"] or 0.0), mass + (seen["mass"] or 0.0)
+            scratch.drop(own_path)
+            sides[key] = new.select("node", "score", "total"), new_path
         if delta < tolerance:
             break
     else:
         raise RuntimeError(f"the walk did not converge in {max_iterations} rounds")
+    scores = sides["x"][0].unionByName(sides["y"][0]).select("node", (F.col("score") / F.lit(mass)).alias("score"))
     named = scores.join(ids.select(F.col("id").alias("node"), "value"), "node")
     side = F.when(F.substring("value", 1, 1) == F.lit("L"), F.lit("left")).otherwise(F.lit("right"))
     return named.select(F.expr("substring(value, 2)").alias("node"), side.alias("side"), "score")

@@ -160,6 +160,18 @@ def test_random_walk_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_random_walk_takes_few_rounds(spark):
+    pairs = [(i, j, 1 + i % 3) for i in range(30) for j in (i, i + 1)]
+    edges = spark.createDataFrame([(f"a{i}", f"b{j}", w) for i, j, w in pairs], "left string, right string, weight long")
+    got = {(r.side, r.node): r.score for r in weighted_random_walk(edges, max_iterations=15).collect()}
+    m = np.zeros((61, 61))
+    for i, j, w in pairs:
+        m[i, 30 + j] = m[30 + j, i] = w
+    exact = np.linalg.solve(np.eye(61) - 0.85 * m / m.sum(axis=0), np.full(61, 0.15 / 61))
+    assert sum(got.values()) == pytest.approx(1.0)
+    assert sum(abs(got[("left", f"a{k}") if k < 30 else ("right", f"b{k - 30}")] - exact[k]) for k in range(61)) < 1e-4
+
+
 def test_url_walk_scores_shape(spark):
     rows = [("t", "u", "kw1", 1, 1, "url1"), ("t", "u", "kw1", 1, 1, "url2"), ("t", "v", "kw2", 1, 1, "url2"),
             ("t", "v", "", 1, 1, "url3"), ("t", "v", None, 1, 1, None)]
