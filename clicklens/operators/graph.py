@@ -14,6 +14,7 @@ only.  Rounds no longer needed are removed as the loop goes on.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,32 +117,49 @@ def weighted_random_walk(edges: DataFrame, left: str = "left", right: str = "rig
     n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, side string, score double")
+    # A right node with one edge follows from its left node alone, so it needs no rounds: its edge stays out of
+    # them, and its left node gets back ``fixed`` and the share ``back`` of its own score.
+    totals = {key: scratch.write(numbered.groupBy(key).agg(F.sum("w").alias("total"), F.count(F.lit(1)).alias("edges")),
+                                 f"totals-{key}")[0] for key in ("x", "y")}
+    single = totals["y"].where("edges = 1").select("y")
+    leaves = scratch.write(numbered.join(single, "y", "left_semi")
+                           .join(totals["x"].select("x", F.col("total").alias("of")), "x")
+                           .select("x", "y", (F.col("w") / F.col("of")).alias("p")), "leaves")[0]
+    core = scratch.write(numbered.join(single, "y", "left_anti"), "core")[0]
+    rest = F.lit((1.0 - damping) / n)
+    returned = leaves.groupBy("x").agg((F.count(F.lit(1)) * rest).alias("fixed"), (F.sum("p") * damping).alias("back"))
     # For each side its nodes with their scores and total weights, and where they are written.
-    sides = {key: scratch.write(numbered.groupBy(F.col(key).alias("node")).agg(F.sum("w").alias("total"))
-                                .select("node", F.lit(1.0 / n).alias("score"), "total"), f"scores-{key}-0")
-             for key in ("x", "y")}
+    sides = {"x": totals["x"].join(returned, "x", "left").withColumnRenamed("x", "node"),
+             "y": totals["y"].where("edges > 1").select(F.col("y").alias("node"), "total", F.lit(0.0).alias("fixed"), F.lit(0.0).alias("back"))}
+    sides = {key: scratch.write(nodes.select("node", F.lit(1.0 / n).alias("score"), "total", F.coalesce("fixed", F.lit(0.0)).alias("fixed"),
+                                             F.coalesce("back", F.lit(0.0)).alias("back")), f"scores-{key}-0")
+             for key, nodes in sides.items()}
     beyond = 2.0 / (1.0 + math.sqrt(1.0 - damping * damping))
     for round_no in range(1, max_iterations + 1):
         delta = mass = 0.0
         for key, other in (("x", "y"), ("y", "x")):
             (own, own_path), (source, _) = sides[key], sides[other]
-            inflow = (numbered.join(source.select(F.col("node").alias(other), (F.col("score") / F.col("total")).alias("share")), other)
+            inflow = (core.join(source.select(F.col("node").alias(other), (F.col("score") / F.col("total")).alias("share")), other)
                       .select(F.col(key).alias("node"), (F.col("w") * F.col("share")).alias("inflow"),
-                              F.lit(0.0).alias("old"), F.lit(0.0).alias("total")))
-            new = (inflow.unionByName(own.select("node", F.lit(0.0).alias("inflow"), F.col("score").alias("old"), "total"))
-                   .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("inflow", "old", "total")]))
-            step = F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow") - F.col("old")
+                              *[F.lit(0.0).alias(c) for c in ("old", "total", "fixed", "back")]))
+            new = (inflow.unionByName(own.select("node", F.lit(0.0).alias("inflow"), F.col("score").alias("old"), "total", "fixed", "back"))
+                   .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("inflow", "old", "total", "fixed", "back")]))
+            plain = (rest + F.lit(damping) * (F.col("inflow") + F.col("fixed"))) / (1.0 - F.lit(damping) * F.col("back"))
+            step = plain - F.col("old")
             new, new_path, seen = scratch.write(
-                new.select("node", (F.col("old") + F.lit(beyond) * step).alias("score"), "total", "old"),
-                f"scores-{key}-{round_no}", delta=F.sum(F.abs(F.col("score") - F.col("old"))), mass=F.sum("score"))
-            delta, mass = delta + (seen["delta"] or 0.0), mass + (seen["mass"] or 0.0)
+                new.select("node", (F.col("old") + F.lit(beyond) * step).alias("score"), "total", "fixed", "back", "old"),
+                f"scores-{key}-{round_no}", delta=F.sum(F.abs(F.col("score") - F.col("old")) * (1.0 + F.col("back"))),
+                mass=F.sum(F.col("score") * (1.0 + F.col("back")) + F.col("fixed")))
+            delta, mass = delta + (seen.get("delta") or 0.0), mass + (seen.get("mass") or 0.0)
             scratch.drop(own_path)
-            sides[key] = new.select("node", "score", "total"), new_path
+            sides[key] = new.drop("old"), new_path
         if delta < tolerance:
             break
     else:
         raise RuntimeError(f"the walk did not converge in {max_iterations} rounds")
-    scores = sides["x"][0].unionByName(sides["y"][0]).select("node", (F.col("score") / F.lit(mass)).alias("score"))
+    ends = leaves.join(sides["x"][0].select(F.col("node").alias("x"), "score"), "x").select(
+        F.col("y").alias("node"), (rest + F.lit(damping) * F.col("p") * F.col("score")).alias("score"))
+    scores = reduce(DataFrame.unionByName, [ends, *(nodes.select("node", "score") for nodes, _ in sides.values())]).select("node", (F.col("score") / F.lit(mass)).alias("score"))
     named = scores.join(ids.select(F.col("id").alias("node"), "value"), "node")
     side = F.when(F.substring("value", 1, 1) == F.lit("L"), F.lit("left")).otherwise(F.lit("right"))
     return named.select(F.expr("substring(value, 2)").alias("node"), side.alias("side"), "score")

@@ -172,6 +172,12 @@ def test_random_walk_takes_few_rounds(spark):
     assert sum(abs(got[("left", f"a{k}") if k < 30 else ("right", f"b{k - 30}")] - exact[k]) for k in range(61)) < 1e-4
 
 
+def test_random_walk_where_every_right_node_has_one_edge(spark):
+    edges = spark.createDataFrame([("a", "b", 1)], "left string, right string, weight long")
+    got = {(r.side, r.node): r.score for r in weighted_random_walk(edges).collect()}
+    assert got == {("left", "a"): pytest.approx(0.5, abs=1e-4), ("right", "b"): pytest.approx(0.5, abs=1e-4)}
+
+
 def test_url_walk_scores_shape(spark):
     rows = [("t", "u", "kw1", 1, 1, "url1"), ("t", "u", "kw1", 1, 1, "url2"), ("t", "v", "kw2", 1, 1, "url2"),
             ("t", "v", "", 1, 1, "url3"), ("t", "v", None, 1, 1, None)]
