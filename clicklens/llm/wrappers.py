@@ -10,7 +10,7 @@ and that element's text is the page's main text, less menus, forms, adverts,
 notices, comments and the like within it.
 
 Each task aligns the pages that it reads; per host only distinct wrappers meet,
-so a host with very many pages costs no more than others.
+so a host with very many pages of few layouts costs no more than others.
 
 Defined cases: a missing page counts as empty and has an empty text; a missing
 or broken url is a host of its own; repeated rows are extracted one by one; an
