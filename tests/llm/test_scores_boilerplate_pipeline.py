@@ -143,8 +143,7 @@ def test_pipeline_learns_secrets_from_all_documents(spark, monkeypatch):
                         lambda self, score, labels, count, recall: (held.append(count.sum()), calibrate(self, score, labels, count, recall)))
     hidden = corpus_pipeline.secrets(spark, docs, "").collect()
     assert all(r.text.startswith("[secret] is not") for r in hidden) and len(hidden) == 3000
-    findings = secret_scan.labelled_findings(docs)
-    assert held == [findings.where("pmod(xxhash64(window), 5) = 0").count()] and held[0] > 1000
+    assert held == [secret_scan.labelled_findings(docs).count()] and held[0] > 5000
 
 
 @pytest.mark.parametrize("n", [1, 40])
