@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 
 BLOCK_TOKENS = 1 << 20
 
+#: Texts are encoded together up to about this size; a longer one alone.
+JOINED_BYTES = 1 << 22
+
 _BLOCKS = ("part long, block long, first long, doc_ids array<long>, n_tokens array<long>, "
            "control binary, data binary")
 
@@ -70,13 +74,17 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
         narrow = id_type(tokenizer, end_id)
-        end = end_id.to_bytes(4, "little")
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [np.frombuffer(tokens.encode(text.as_py()) + end, "<u4").astype(narrow).tobytes()
-                       for text in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+            group = (np.cumsum(sizes) - sizes) // JOINED_BYTES
+            starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(start, stop - start)
+                ids, ends = tokens.encode_all(part["text"].cast(pa.binary()).to_pylist())
+                data = np.insert(ids.astype(narrow), ends, end_id).tobytes()
+                ends = ((ends + np.arange(1, len(ends) + 1)) * np.dtype(narrow).itemsize).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([data[a:b] for a, b in zip([0, *ends], ends)], pa.binary())], ["doc_id", "ids"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids binary")
 
