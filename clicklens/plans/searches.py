search_outcomes: number clicks from one shuffle instead of written tables

Symptom: search_outcomes wrote three intermediate tables and read two of them twice, so it read five times the rows of the log.
Evidence: On 2,153,287 log rows (0.08 GB) it read 11,463,100 rows, wrote 766 MB of shuffle data and took 519 CPU seconds a GB.
Fix: The numbering and the slot totals share one narrow shuffle, and a rephrased search says so itself, so no table is written or read again. The clicks of a slot are still sorted twice.
Effect: at 1 GB of input CPU 840 -> 540 s, shuffle 7.94 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.82 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3061 -> 2499 s, shuffle 47.97 -> 31.37 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 4.92 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 651 -> 597 s, shuffle 7.69 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 0.81 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,68 +7,63 @@ that no task takes all clicks of a very active user.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.predicates import non_empty
 from clicklens.plans.sessions import GAP_SECONDS, SLOT_SECONDS, TIMED_SQL, timed_clicks
-from clicklens.session import ScratchTables
 
 
 def numbered_clicks(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Every different click with the number of its ``search`` among those of the user.
 
-    ``rephrases`` is true for a search's first click if the user's click before it had another
-    keyword and was at most the gap earlier.
+    ``rephrased`` is true for a search's last click if the user's next click has another
+    keyword and comes at most the gap later.
     """
-    scratch = ScratchTables(log.sparkSession, "searches")
     clicks = timed_clicks(log.where(non_empty("keyword")).distinct(), "keyword", "url", "click_order")
-    click = F.struct("at", "keyword")
-    slotted = clicks.withColumn("click", click).withColumn("slot", F.floor(F.col("at") / SLOT_SECONDS))
-
-    def begins(now: str, before: str) -> F.Column:
-        return (F.col(f"{now}.keyword") != F.col(f"{before}.keyword")) | ~near(now, before)
+    # Both sides of the join below read one shuffle of these rows, as long as both filter them alike.
+    slotted = clicks.withColumn("slot", F.floor(F.col("at") / SLOT_SECONDS)).where(F.col("slot").isNotNull())
 
-    def near(now: str, before: str) -> F.Column:
+    def follows(now: str, before: str) -> F.Column:
         return F.col(f"{now}.at") - F.col(f"{before}.at") <= F.lit(gap_seconds)
 
+    def begins(now: str, before: str) -> F.Column:
+        return (F.col(f"{now}.keyword") != F.col(f"{before}.keyword")) | ~follows(now, before)
+
     def rephrases(now: str, before: str) -> F.Column:
-        return F.coalesce((F.col(f"{now}.keyword") != F.col(f"{before}.keyword")) & near(now, before), F.lit(False))
+        return (F.col(f"{now}.keyword") != F.col(f"{before}.keyword")) & follows(now, before)
 
-    # Within a slot: the first click has no earlier one and begins nothing yet.
+    # Within a slot: the first click has no earlier one and begins nothing yet, and nothing follows the last.
     in_slot = Window.partitionBy("uid", "slot").orderBy("at", "keyword")
-    begun = F.coalesce(begins("click", "_before"), F.lit(False)).cast("int")
-    marked, _ = scratch.write(
-        slotted.withColumn("_before", F.lag("click").over(in_slot))
-        .withColumn("_begins", begun).withColumn("rephrases", rephrases("click", "_before"))
-        .withColumn("_part", F.sum("_begins").over(in_slot)).drop("_before", "_begins"), "clicks")
+
+    def neighbour(shift: Callable[[str], F.Column]) -> F.Column:
+        return F.struct(*[shift(name).over(in_slot).alias(name) for name in ("at", "keyword")])
+
+    marked = (slotted.withColumn("_before", neighbour(F.lag)).withColumn("_next", neighbour(F.lead))
+              .withColumn("click", F.struct("at", "keyword"))
+              .withColumn("_begins", F.coalesce(begins("click", "_before"), F.lit(False)).cast("int"))
+              .withColumn("_rephrased", rephrases("_next", "click"))
+              .withColumn("_part", F.sum("_begins").over(in_slot)))
 
     of_user = Window.partitionBy("uid").orderBy("slot")
     ends = marked.groupBy("uid", "slot").agg(F.min("click").alias("first"), F.max("click").alias("last"),
                                              F.max("_part").alias("parts"))
-    linked = ends.withColumn("_before", F.lag("last").over(of_user)).withColumn(
-        "_begins", F.coalesce(begins("first", "_before"), F.lit(True)).cast("int"))
+    linked = (ends.withColumn("_before", F.lag("last").over(of_user)).withColumn("_next", F.lead("first").over(of_user))
+              .withColumn("_begins", F.coalesce(begins("first", "_before"), F.lit(True)).cast("int")))
     earlier = F.coalesce(F.sum("parts").over(of_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # Written first, so that the join can split the slots of a very active user.
-    slots, _ = scratch.write(linked.select(
-        "uid", "slot", "first", (F.sum("_begins").over(of_user) + earlier).alias("_start"),
-        rephrases("first", "_before").alias("_rephrases")), "slots")
+    slots = linked.select("uid", "slot", (F.sum("_begins").over(of_user) + earlier).alias("_start"),
+                          rephrases("_next", "last").alias("_last_rephrased"))
     return marked.join(slots, ["uid", "slot"]).select(
         "uid", (F.col("_start") + F.col("_part")).alias("search"), "keyword", "at", "click_order", "url",
-        (F.col("rephrases") | (F.col("_rephrases") & (F.col("click") == F.col("first")))).alias("rephrases"))
+        F.coalesce("_rephrased", "_last_rephrased", F.lit(False)).alias("rephrased"))
 
 
 def search_outcomes(log: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Per keyword: its searches and clicks, how many searches one click answered and how many were rephrased."""
-    clicks, _ = ScratchTables(log.sparkSession, "search-outcomes").write(
-        numbered_clicks(log, gap_seconds).select("uid", "search", "keyword", "rephrases"), "clicks")
-    # A search that rephrases says so of the one before it.
-    before = clicks.where("rephrases").select(
-        "uid", (F.col("search") - 1).alias("search"), F.lit(None).cast("string").alias("keyword"),
-        F.lit(0).alias("clicks"), F.lit(True).alias("rephrased"))
-    told = clicks.select("uid", "search", "keyword", F.lit(1).alias("clicks"), F.lit(False).alias("rephrased")).unionAll(before)
-    searches = told.groupBy("uid", "search").agg(
-        F.max("keyword").alias("keyword"), F.sum("clicks").alias("clicks"), F.max("rephrased").alias("rephrased"))
+    searches = numbered_clicks(log, gap_seconds).groupBy("uid", "search", "keyword").agg(
+        F.count(F.lit(1)).alias("clicks"), F.max("rephrased").alias("rephrased"))
     per_keyword = searches.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("searches"), F.sum("clicks").alias("clicks"),
         F.count_if((F.col("clicks") == 1) & ~F.col("rephrased")).alias("answered"),

@@ -82,6 +82,25 @@ def test_searches_of_a_user_with_a_third_of_all_clicks(spark):
     assert {r.keyword: r.rephrased for r in found} == steps
 
 
+def test_search_outcomes_read_the_log_once(spark, tmp_path):
+    clicks = [(f"202603011{i % 6}{i % 60:02d}00", f"u{i % 7}", f"k{i % 3}", 1, 1, "http://a/") for i in range(200)]
+    spark.createDataFrame(clicks, CLICK_SCHEMA).write.parquet(f"{tmp_path}/log")
+    found = searches.search_outcomes(spark.read.parquet(f"{tmp_path}/log"))
+    assert found.collect() and all(f"{tmp_path}/log/" in name for name in found.inputFiles())
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1
+
+
+def test_search_outcomes_with_missing_values_and_copies(spark):
+    rows = [("20260301120000", "u", "a", None, None, None), ("20260301120000", "u", "a", None, None, None),
+            ("20260301120000", "u", "a", 1, None, None), ("20260301121000", "u", "b", 1, 1, "http://b/"),
+            ("20260301130000", "u", "b", 1, 1, "http://b/"), ("20260301130000", None, "b", 1, 1, "http://b/"),
+            ("20260301130000", "u", None, 1, 1, "http://b/"), (None, "u", "b", 1, 1, "http://b/"),
+            ("20260231130000", "u", "b", 1, 1, "http://b/"), ("20260301130000", "", "b", 1, 1, "http://b/")]
+    found = searches.search_outcomes(spark.createDataFrame(rows, CLICK_SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {("a", 1, 2, 0, 1, 0.0), ("b", 2, 2, 2, 0, 1.0)}
+
+
 # ------------------------------------------------------------ suggestions
 
 def test_completions_count_characters_and_keep_spaces(spark):
