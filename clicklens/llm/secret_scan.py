op8_secrets: find strings in one search each and encode training texts once

Symptom: op8_secrets spent most of its CPU time in Python, looking for strings that may be secrets or ordinary names.
Evidence: Over 0.10 GB of documents it took 583 CPU seconds a GB, 507 of them in Python. On 12,000 documents alone, two thirds of the search went into testing every ordinary word of five characters or more.
Fix: One pattern now finds the ordinary strings directly, searches begin between words instead of at every character, and hexadecimal strings are looked for inside long strings only. Training encodes the characters of a text once instead of at every step that uses it.
Effect: at 0.6 GB of input CPU 806 -> 661 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 6324 -> 4700 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 15.35 GB, longest task 78 -> 64 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 208 -> 203 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -42,7 +42,8 @@ KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Searched for in " " + text: a search that begins at the character before a string tries each string once.
+_LONG = re.compile(r"[^A-Za-z0-9+/_=-][A-Za-z0-9+/_=-]{16,}")
 
 BEFORE, WITHIN, AFTER = 20, 40, 8
 WINDOW = BEFORE + WITHIN + AFTER
@@ -62,25 +63,32 @@ class Training:
     batch: int = 128       # half of them secrets
 
 
-def rule_spans(text: str) -> list[Span]:
+def long_strings(text: str) -> list[tuple[int, int]]:
+    """Places of all strings of 16 or more letters, digits and signs of keys."""
+    return [(m.start(), m.end() - 1) for m in _LONG.finditer(" " + text)]
+
+
+def rule_spans(text: str, strings: list[tuple[int, int]] | None = None) -> list[Span]:
+    """What the rules find; ``strings`` are the text's long strings, where they are known."""
     low = text.lower()
     found = []
     if any(word in low for word in KEY_WORDS):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
-    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    for start, end in long_strings(text) if strings is None else strings:
+        found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text, start, end)]
     return sorted(found)
 
 
-def other_candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+def other_candidates(text: str, spans: list[Span], strings: list[tuple[int, int]] | None = None) -> list[tuple[int, int]]:
     """Long strings with letters and digits that no rule's span touches; ``spans`` are in order."""
     found, k, reach = [], 0, 0  # reach: the end of the spans that begin before the string's end
-    for m in _CANDIDATE.finditer(text):
-        while k < len(spans) and spans[k][0] < m.end():
+    for start, end in long_strings(text) if strings is None else strings:
+        while k < len(spans) and spans[k][0] < end:
             reach, k = max(reach, spans[k][2]), k + 1
-        if reach <= m.start() and any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0])):
-            found.append((m.start(), m.end()))
+        if reach <= start and any(map(str.isdigit, text[start:end])) and any(map(str.isalpha, text[start:end])):
+            found.append((start, end))
     return found
 
 
@@ -109,6 +117,11 @@ def _features() -> np.ndarray:
 FEATURES = _features()
 
 
+def characters(texts: list[str]) -> np.ndarray:
+    """The row in FEATURES of every character of texts of one length."""
+    return np.array([[min(ord(c), 128) for c in text] for text in texts], np.uint8)
+
+
 class CharacterNetwork:
     """One convolution, the maximum over the characters, and a logistic output."""
 
@@ -121,8 +134,7 @@ class CharacterNetwork:
         self.bias = 0.0
         self.scale, self.offset, self.threshold = 1.0, 0.0, 2.0
 
-    def patches(self, texts: list[str]) -> np.ndarray:
-        codes = np.array([[min(ord(c), 128) for c in text] for text in texts])
+    def patches(self, codes: np.ndarray) -> np.ndarray:
         seen = FEATURES[codes]
         return np.concatenate([seen[:, k:WINDOW - self.width + 1 + k] for k in range(self.width)], axis=2)
 
@@ -134,7 +146,7 @@ class CharacterNetwork:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Scores before calibration, in thousandths."""
-        return np.rint(1000 * self.forward(self.patches(texts))[0].clip(-30, 30)).astype(np.int64)
+        return np.rint(1000 * self.forward(self.patches(characters(texts)))[0].clip(-30, 30)).astype(np.int64)
 
     def probability(self, texts: list[str]) -> np.ndarray:
         return self._calibrated(self.score(texts))
@@ -155,9 +167,10 @@ class CharacterNetwork:
         rows = [np.flatnonzero(labels == n) for n in (0, 1)]
         steps = max(rule.steps, *(-(-len(r) // half) for r in rows))
         order = [np.concatenate([draw.permutation(r) for _ in range(-(-steps * half // len(r)))]) for r in rows if len(r)]
+        codes = characters(texts)
         for k in range(0, steps * half, half):
             chosen = np.concatenate([r[k:k + half] for r in order])
-            patches = self.patches([texts[i] for i in chosen])
+            patches = self.patches(codes[chosen])
             score, pooled, best = self.forward(patches)
             error = ((_logistic(score) - labels[chosen]) / len(chosen)).astype(np.float32)
             back = error[:, None] * self.out * (pooled > 0)
@@ -201,14 +214,15 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
             found: set[tuple[str, int]] = set()
             for value in batch["text"]:
                 text = value.as_py()
-                spans = rule_spans(text)
+                strings = long_strings(text)
+                spans = rule_spans(text, strings)
                 for start, kind, end in spans:
                     if kind == 0:
                         start = _ASSIGN.match(text, start).start(2)
                     value = text[start:end]
                     if any(map(str.isalpha, value)) and (kind or any(map(str.isdigit, value))):
                         found.add((window(text, start, end), 1))
-                found.update((w, 0) for a, b in other_candidates(text, spans) for w in windows(text, a, b))
+                found.update((w, 0) for a, b in other_candidates(text, spans, strings) for w in windows(text, a, b))
                 found.update((window(text, a, b), 0) for a, b in plain_strings(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["window", "label"])
@@ -216,17 +230,19 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "window string, label long").distinct()
 
 
-_STRING = re.compile(r"[a-z0-9@.-]{5,}")
 #: Ordinary strings that a scan must leave alone: host names and addresses, long words, numbers in groups.
-_PLAIN = re.compile(r"[a-z0-9]+(?:@[a-z0-9]+)?(?:\.[a-z]+)+|[a-z]{14,}|[0-9]+(?:[.-][0-9]+)+")
+#: Signs may follow, and nothing else of a string.  Searched for in " " + text, as long strings are.
+#: A literal sign after each repeat lets the search leave ordinary words at once.
+_PLAIN = re.compile(r"""[^a-z0-9@.-](
+    [a-z0-9]+\.[a-z]+(?:\.[a-z]+)* | [a-z0-9]+@[a-z0-9]+\.[a-z]+(?:\.[a-z]+)* | [a-z]{14,} | [0-9]+(?:[.-][0-9]+)+
+    )[@.-]*(?![a-z0-9@.-])""", re.X)
 
 
 def plain_strings(text: str) -> Iterator[tuple[int, int]]:
-    """Places of ordinary strings.  Strings are found first and each is tested once, so long ones cost no more."""
-    for found in _STRING.finditer(text):
-        value = found[0].rstrip("@.-")
-        if _PLAIN.fullmatch(value):
-            yield found.start(), found.start() + len(value)
+    """Places of ordinary strings of five or more characters, signs after them included."""
+    for found in _PLAIN.finditer(" " + text):
+        if found.end() - found.start(1) >= 5:
+            yield found.start(), found.end(1) - 1
 
 
 def train(docs: DataFrame, rule: Training = Training()) -> CharacterNetwork | None:
@@ -285,8 +301,9 @@ def train(docs: DataFrame, rule: Training = Training()) -> CharacterNetwork | No
 
 
 def all_spans(text: str, network: CharacterNetwork | None) -> list[Span]:
-    spans = rule_spans(text)
-    if network is not None and (others := other_candidates(text, spans)):
+    strings = long_strings(text)
+    spans = rule_spans(text, strings)
+    if network is not None and (others := other_candidates(text, spans, strings)):
         parts = [windows(text, a, b) for a, b in others]
         scores = iter(network.probability([w for part in parts for w in part]))
         spans += [(a, 3, b) for (a, b), part in zip(others, parts) if max([next(scores) for _ in part]) >= network.threshold]
