@@ -92,15 +92,14 @@ def start_dedup(log: DataFrame, out: str, available_now: bool = True,
     however late it comes.
     """
     def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         new = df.withColumn("day", F.to_date("received_at"))
-        if batch_id == 0:  # nothing comes before it
-            unseen = new.distinct()
-        else:
-            days = [row.day for row in new.select("day").distinct().collect()]
-            touched = F.col("day").isin([day for day in days if day is not None]) | (F.lit(None in days) & F.col("day").isNull())
-            unseen = new.subtract(sinks.read_batches(df.sparkSession, f"{out}/rows", DEDUP_SCHEMA)
-                                  .where((F.col("batch") < batch_id) & touched).select(new.columns))
-        unseen.write.mode("overwrite").partitionBy("day").parquet(f"{out}/rows/batch={batch_id}")
+        # Nothing comes before the first batch, so its days need not be read.
+        days = [row.day for row in new.select("day").distinct().collect()] if batch_id > 0 else []
+        touched = F.col("day").isin([day for day in days if day is not None]) | (F.lit(None in days) & F.col("day").isNull())
+        old = (sinks.read_batches(spark, f"{out}/rows", DEDUP_SCHEMA)
+               .where((F.col("batch") < batch_id) & touched).select(new.columns))
+        new.subtract(old).write.mode("overwrite").partitionBy("day").parquet(f"{out}/rows/batch={batch_id}")
     return _start(log.writeStream.foreachBatch(write), out, available_now, processing_time)
 
 
